@@ -14,10 +14,10 @@ JSON_OPTIONS = {
 }
 
 # A number written as text: optional sign, digits with an optional fraction, exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Epoch milliseconds as text: an optional '-' and ASCII digits.
-EPOCH_MS_TEXT = r"^-?[0-9]+$"
+EPOCH_MS_TEXT = r"^-?[0-9]+\z"
 
 # English day and month abbreviations of date text such as 'Mon May 04 00:00:07 UTC 2026'.
 DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -25,7 +25,7 @@ MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 DATE_TEXT_FORMAT = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
 DATE_TEXT = (
     r"^(" + "|".join(DAY_NAMES) + r") (" + "|".join(MONTH_NAMES) + r") "
-    r"([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (UTC|GMT) ([0-9]{4})$"
+    r"([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (UTC|GMT) ([0-9]{4})\z"
 )
 
 # Largest |epoch ms| whose microseconds still fit a Spark timestamp.
@@ -39,7 +39,7 @@ def json_fields(text: Column) -> Column:
     their JSON text; JSON null comes back as a NULL value under a present key. Text that
     is not exactly one object (arrays, scalars, truncated or trailing text) gives NULL.
     """
-    body = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    body = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
     parsed = F.from_json(text, "map<string,string>", JSON_OPTIONS)
     shaped = body.startswith("{") & body.endswith("}")
     return F.when(shaped, parsed)

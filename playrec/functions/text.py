@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An integer field: an optional sign followed by ASCII digits, nothing else.
-INT_TEXT = r"^[+-]?[0-9]+$"
+# An integer field: an optional sign followed by ASCII digits, nothing else. Patterns end
+# with \z, not $, because $ also matches before a final line terminator such as "\r".
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def is_int_text(c: Column) -> Column:
@@ -28,9 +29,9 @@ def strip_control_ends(c: Column) -> Column:
 
     Other white space, such as the no-break space, is kept.
     """
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def strip_trailing(c: Column, char: str) -> Column:
     """Remove every trailing occurrence of one literal character."""
-    return F.regexp_replace(c, "[" + char + "]+$", "")
+    return F.regexp_replace(c, "[" + char + "]+\\z", "")

@@ -64,8 +64,14 @@ def quarantined_plays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     Returns ``(plays, rejects)``, both read back from the staged table; the status
     partition keeps each read to its own side.
     """
-    tagged = cleaning.tag_play_lines(play_lines(spark, data_dir)).withColumn(
-        "status", F.when(F.col("reason").isNull(), "ok").otherwise("rejected")
+    tagged = cleaning.tag_play_lines(play_lines(spark, data_dir))
+    bad = F.col("reason").isNotNull()
+    # Good rows keep only their typed columns: the raw line is stored for rejects alone.
+    tagged = tagged.select(
+        *cleaning.PLAY_COLUMNS,
+        F.when(bad, F.col("line")).alias("line"),
+        "reason",
+        F.when(bad, "rejected").otherwise("ok").alias("status"),
     )
     path = work_path(spark, "play_log")
     tagged.write.partitionBy("status").parquet(path)
