@@ -114,13 +114,16 @@ def sample_negatives(
     positives: DataFrame | None = None,
     seed: int = 42,
     chunk: int = 4096,
+    budget_factor: int = 2,
+    budget_slack: int = 16,
 ) -> DataFrame:
     """Per user, the first P accepted draws of items not among the user's held-out items.
 
     Draw ``d`` picks item index ``h('neg', seed, user, d) mod N``. Drawing stops after P
     accepted draws or N draws. The first round draws ``min(N, 2P + 16)`` per user; users
     still short get their budget doubled (up to N) and are redrawn, so every user ends
-    exactly as if drawing had continued one draw at a time.
+    exactly as if drawing had continued one draw at a time. ``budget_factor`` and
+    ``budget_slack`` set the first round's budget, ``factor * P + slack``.
     """
     if positives is None:
         positives = user_positives(split)
@@ -133,7 +136,9 @@ def sample_negatives(
     pending = positives.select(
         "user_id",
         F.col("positives").cast("bigint").alias("p"),
-        F.least(F.lit(n_items), 2 * F.col("positives") + 16).cast("bigint").alias("budget"),
+        F.least(F.lit(n_items), budget_factor * F.col("positives") + budget_slack)
+        .cast("bigint")
+        .alias("budget"),
     )
     ensure_rdd_checkpoint_dir(spark)
     results: list[DataFrame] = []
