@@ -201,21 +201,30 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.read_offsets(spark, root)
 
 
+def resent_messages(log: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Positions of messages repeating an earlier offset's exact bytes in the same topic
+    partition, written at most ``within_seconds`` before them.
+
+    Within each (topic, partition, value) group, ordered by write time, the smallest
+    offset written in the preceding ``within_seconds`` (same-time peers included) is
+    below the message's own offset exactly when such an earlier copy exists. The rule
+    needs no assumption that write times grow with offsets.
+    """
+    w = (
+        Window.partitionBy("topic", "partition", "value")
+        .orderBy("_us")
+        .rangeBetween(-within_seconds * 1_000_000, 0)
+    )
+    timed = log.select("topic", "partition", "offset", "value", F.unix_micros("timestamp").alias("_us"))
+    flagged = timed.withColumn("_first", F.min("offset").over(w))
+    return flagged.where(F.col("_first") < F.col("offset")).select("topic", "partition", "offset")
+
+
 def dedupe_resent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored documents minus producer resends (same bytes, same partition, <= 60 s)."""
     root = _ingest(spark, data_dir, events.KINDS, "dedupe")
     docs = ingestion.read_documents(spark, root)
-    log = topic_log(spark, data_dir)
-    w = Window.partitionBy("topic", "partition", "value").orderBy("offset")
-    prev = log.select(
-        "topic",
-        "partition",
-        "offset",
-        F.lag("timestamp").over(w).alias("_prev_ts"),
-        "timestamp",
-    )
-    gap = F.unix_micros("timestamp") - F.unix_micros("_prev_ts")
-    resends = prev.where(F.col("_prev_ts").isNotNull() & (gap >= 0) & (gap <= F.lit(60 * 1_000_000)))
+    resends = resent_messages(topic_log(spark, data_dir))
     topic_of = F.when(F.col("collection") == "user", events.USER_TOPIC).otherwise(events.BUSINESS_TOPIC)
     return (
         docs.withColumn("topic", topic_of)
