@@ -29,15 +29,19 @@ def _doubling(spark: SparkSession, edges: DataFrame, rounds: int) -> DataFrame:
     Returns ``node, pos, steps, done, low``: the position after ``steps`` steps (the end
     when ``done``) and the smallest node id among the ``steps`` nodes left so far.
     """
+    ensure_rdd_checkpoint_dir(spark)
     state = edges.select(
         "node",
         F.col("nxt").alias("pos"),
         F.lit(1).cast("int").alias("steps"),
         F.col("stop").alias("done"),
         F.col("node").alias("low"),
-    )
-    ensure_rdd_checkpoint_dir(spark)
+    ).checkpoint()
     for _ in range(rounds):
+        # Stop once every walk has ended; this also skips empty inputs, whose
+        # self-joins would otherwise only grow the plan.
+        if state.where(~F.col("done")).limit(1).count() == 0:
+            break
         ahead = state.select(
             F.col("node").alias("a_node"),
             F.col("pos").alias("a_pos"),
@@ -47,13 +51,16 @@ def _doubling(spark: SparkSession, edges: DataFrame, rounds: int) -> DataFrame:
         )
         j = state.join(ahead, (~state["done"]) & (state["pos"] == ahead["a_node"]), "left")
         moving = ~F.col("done") & F.col("a_node").isNotNull()
-        state = j.select(
+        moved = j.select(
             "node",
             F.when(moving, F.col("a_pos")).otherwise(F.col("pos")).alias("pos"),
             F.when(moving, F.col("steps") + F.col("a_steps")).otherwise(F.col("steps")).alias("steps"),
             (F.col("done") | F.coalesce(F.col("a_done"), F.lit(False))).alias("done"),
             F.when(moving, F.least("low", "a_low")).otherwise(F.col("low")).alias("low"),
-        ).checkpoint()
+        ).persist()
+        # Persisting first lets the checkpoint write the round without recomputing it.
+        state = moved.checkpoint()
+        moved.unpersist()
     return state
 
 
