@@ -28,6 +28,15 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
+# A well-formed play line: three integer fields split by single spaces, trailing spaces.
+PLAY_LINE = r"^[+-]?[0-9]+ [+-]?[0-9]+ [+-]?[0-9]+ *\z"
+
+
+def _field(v, i: int):
+    """Field ``i`` (0-based) of a line split at single spaces, by substring scanning."""
+    return F.substring_index(F.substring_index(v, " ", i + 1), " ", -1)
+
+
 def tag_play_lines(lines: DataFrame) -> DataFrame:
     """Parse ``USER ARTIST COUNT`` lines into ``user_id, item_id, rating, line, reason``.
 
@@ -35,18 +44,23 @@ def tag_play_lines(lines: DataFrame) -> DataFrame:
     three signed ASCII integers that fit 32 bits. The first failing rule names the reason:
     ``empty``, ``field_count``, ``not_integer`` or ``out_of_range``. Zero and negative
     counts are kept; nothing is merged.
+
+    One anchored pattern recognises well-formed lines; the field-by-field rules run only
+    for lines that fail it, so the common case costs one regex and three substring scans.
     """
     v = F.col("value")
+    shaped = v.rlike(PLAY_LINE)
+    ints = [F.when(shaped, _field(v, i).try_cast("int")) for i in range(3)]
     fields = F.split(strip_trailing(v, " "), " ", -1)
     parts = [F.get(fields, i) for i in range(3)]
-    ints = [int32_field(p) for p in parts]
     all_int_text = is_int_text(parts[0]) & is_int_text(parts[1]) & is_int_text(parts[2])
     reason = (
-        F.when(v == "", F.lit("empty"))
+        F.when(shaped & ints[0].isNotNull() & ints[1].isNotNull() & ints[2].isNotNull(), F.lit(None))
+        .when(v == "", F.lit("empty"))
         .when(F.size(fields) != 3, F.lit("field_count"))
         .when(~all_int_text, F.lit("not_integer"))
-        .when(ints[0].isNull() | ints[1].isNull() | ints[2].isNull(), F.lit("out_of_range"))
-    )
+        .otherwise(F.lit("out_of_range"))
+    ).cast("string")
     return lines.select(
         ints[0].alias("user_id"),
         ints[1].alias("item_id"),

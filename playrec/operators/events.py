@@ -65,8 +65,11 @@ def tag_messages(envelope: DataFrame, kind: EventKind) -> DataFrame:
     """
     text = F.col("value").cast("string")
     m = F.when(F.is_valid_utf8(text), json_fields(text))
+    # The map is produced by a one-element explode: filters on the decoded fields cannot
+    # be pushed below a generator, so each message's JSON is parsed once, not once per
+    # reference in a pushed-down filter.
     rows = envelope.where(F.col("topic") == kind.topic).select(
-        "topic", "partition", "offset", "timestamp", "value", m.alias("_m")
+        "topic", "partition", "offset", "timestamp", "value", F.explode(F.array(m)).alias("_m")
     )
     reason = _reason(F.col("_m"), kind.fields)
     ok = reason.isNull()

@@ -242,7 +242,7 @@ def user_clicks_by_os_window(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = aggregates.valid_user_clicks(topic_stream(spark, data_dir))
     table = aggregates.os_window_table(spark, root + "/table")
     query = aggregates.start_keyed_update(
-        aggregates.os_window_totals(clicks), table, root + "/_checkpoint", trigger="5 seconds"
+        aggregates.os_window_totals(clicks), table, root + "/_checkpoint", available_now=True
     )
     ingestion.run_until_drained(query)
     return aggregates.finish_os_windows(
@@ -256,7 +256,7 @@ def uid_click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = aggregates.valid_user_clicks(topic_stream(spark, data_dir))
     table = aggregates.uid_table(spark, root + "/table")
     query = aggregates.start_keyed_update(
-        aggregates.uid_totals(clicks), table, root + "/_checkpoint", trigger="5 seconds"
+        aggregates.uid_totals(clicks), table, root + "/_checkpoint", available_now=True
     )
     ingestion.run_until_drained(query)
     return aggregates.finish_uid_totals(
