@@ -34,14 +34,26 @@ def outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- encoding
 
 
+def _encode_quarantined(spark: SparkSession, data_dir: str, kind: events.EventKind) -> DataFrame:
+    """Encode one kind in a single pass into a staged table of messages and rejects."""
+    tagged = events.tag_outbox(outbox(spark, data_dir), kind)
+    status = F.when(F.col("reason").isNull(), "ok").otherwise("rejected")
+    path = work_path(spark, f"encoded_{kind.name}")
+    tagged.withColumn("status", status).write.partitionBy("status").parquet(path)
+    staged = spark.read.schema(
+        "event_id bigint, topic string, value string, reason string, status string"
+    ).parquet(path)
+    return staged.where(F.col("status") == "ok").select("event_id", "value")
+
+
 def encode_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON messages for queued user clicks; records with NULL fields are rejected."""
-    return events.encode(outbox(spark, data_dir), events.USER)
+    """JSON messages for queued user clicks; records with NULL fields go to rejects."""
+    return _encode_quarantined(spark, data_dir, events.USER)
 
 
 def encode_business_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON messages for queued business clicks; records with NULL fields are rejected."""
-    return events.encode(outbox(spark, data_dir), events.BUSINESS)
+    """JSON messages for queued business clicks; records with NULL fields go to rejects."""
+    return _encode_quarantined(spark, data_dir, events.BUSINESS)
 
 
 def publish_outbox(spark: SparkSession, data_dir: str, root: str) -> DataFrame:

@@ -201,3 +201,36 @@ def test_power_of_two_buckets(spark):
     df = spark.createDataFrame([(float(x),) for x in [-3, 0, 1, 2, 3, 4, 7, 8, 1023, 1024, 2**31 - 1]], "rating double")
     got = [r["b"] for r in df.select(listening.power_of_two_bucket(F.col("rating")).alias("b")).collect()]
     assert got == [-1, -1, 0, 1, 1, 2, 2, 3, 9, 10, 30]
+
+
+def test_encode_then_decode_round_trip(spark):
+    import datetime as dt
+
+    from playrec.operators import events
+
+    utc = dt.timezone.utc
+    # Made-up queued clicks: nulls, a NaN count, a pre-1970 time and a duplicate record.
+    rows = [
+        (1, "user", "aa11", "IOS", 3.0, dt.datetime(2026, 5, 4, 0, 0, 7, 999999, tzinfo=utc)),
+        (2, "user", "aa11", "IOS", 3.0, dt.datetime(2026, 5, 4, 0, 0, 7, 999999, tzinfo=utc)),
+        (3, "user", None, "IOS", 1.0, dt.datetime(2026, 5, 4, tzinfo=utc)),
+        (4, "user", "bb22", "Andorid", 2.5, dt.datetime(1969, 12, 31, 23, 59, 59, 999500, tzinfo=utc)),
+        (5, "business", None, "LINUX", 4.0, dt.datetime(2026, 5, 4, 13, 5, 9, 123, tzinfo=utc)),
+        (6, "business", None, "LINUX", None, dt.datetime(2026, 5, 4, tzinfo=utc)),
+        (7, "user", "cc33", "IOS", float("nan"), dt.datetime(2026, 5, 4, tzinfo=utc)),
+    ]
+    outbox = spark.createDataFrame(
+        rows, "event_id bigint, kind string, uid string, os_type string, click_count double, event_ts timestamp"
+    )
+    tagged = events.tag_outbox_all(outbox)
+    reasons = {r["event_id"]: r["reason"] for r in tagged.collect()}
+    assert reasons == {1: None, 2: None, 3: "null_uid", 4: None, 5: None, 6: "null_click_count", 7: "bad_click_count"}
+    accepted = tagged.where("reason IS NULL").select(
+        "event_id", "topic", F.lit(0).alias("partition"), F.col("event_id").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.col("value").cast("binary").alias("value"),
+    )
+    decoded = {r["offset"]: r for r in events.tag_all(accepted).collect()}
+    assert all(r["reason"] is None for r in decoded.values())
+    assert decoded[1]["event_time"] == "1777852807999" == decoded[2]["event_time"]
+    assert decoded[4]["event_time"] == "-1" and decoded[4]["click_count"] == 2.5
+    assert decoded[5]["event_time"] == "Mon May 04 13:05:09 UTC 2026" and decoded[5]["uid"] is None
