@@ -161,10 +161,21 @@ def latest_names(catalog: DataFrame) -> DataFrame:
     )
 
 
-def approx_listeners(canon: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per item, beside exact total plays."""
+def approx_distinct(col: str, lg_k: int = 16):
+    """Sketch estimate of distinct values of ``col`` (Apache DataSketches HLL).
+
+    Small groups stay in the sketch's coupon-list mode and are counted almost exactly;
+    large groups switch to 2^lg_k registers, with a relative standard error of about
+    1.04 / sqrt(2^lg_k) (0.4% at lg_k = 16). Partial sketches merge across partitions, so
+    no distinct (key, value) pairs are shuffled.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_listeners(canon: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Sketch-estimated distinct listeners per item, beside exact total plays."""
     return canon.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("estimated_listeners"),
+        approx_distinct("user_id", lg_k).alias("estimated_listeners"),
         F.sum("rating").alias("total_plays"),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playrec.functions.events import epoch_ms_or_null
 from playrec.operators import events
+from playrec.operators.listening import approx_distinct
 from playrec.session import configure, work_path
 from playrec.sources.tables import read_table, table_path
 from playrec.sources.topics import append_to_topic_log, read_topic_log, stream_topic_log
@@ -131,7 +132,7 @@ def approx_daily_active_uids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-estimated distinct uids per UTC day of the user-click topic."""
     docs = _user_docs(spark, data_dir)
     return docs.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.approx_count_distinct("uid", 0.005).cast("double").alias("estimated_uids")
+        approx_distinct("uid").alias("estimated_uids")
     )
 
 

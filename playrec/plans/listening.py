@@ -68,7 +68,7 @@ def popularity_top5_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-estimated distinct listeners per canonical artist, with exact plays."""
-    return listening.approx_listeners(inputs.canonical_plays(spark, data_dir), rsd=0.01)
+    return listening.approx_listeners(inputs.canonical_plays(spark, data_dir))
 
 
 def approx_user_play_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
