@@ -3,13 +3,15 @@
 The alias map is a functional graph (one target per alias). Walking it one step per job
 would take as many rounds as the longest chain, so the walk uses pointer doubling: in
 round k every alias learns where it stands after 2^k steps, with one self-join of the
-state table per round. After ceil(log2(M + 1)) rounds (M aliases) every walk that ends
-has ended, and every alias still walking is caught in a cycle.
+state table per round. After its first step a walk only visits aliases that are also some
+alias's target (the set T), so no walk takes more than |T| + 1 steps before it ends or
+revisits an id; after R = ceil(log2(|T| + 2)) rounds every walk that ends has ended, and
+every alias still walking is caught in a cycle.
 
 For a cyclic alias the number of hops before a revisit is ``t + c``: the tail length
-``t`` to its first cycle node plus the cycle length ``c``. Cycle nodes are the positions
-reached after 2^R >= M steps; a cycle is labelled by its smallest id, and tails are
-measured with a second doubling pass that stops at cycle nodes.
+``t`` to its first cycle node plus the cycle length ``c``. Cycle nodes are exactly the
+positions reached after 2^R > t + c steps; a cycle is labelled by its smallest id, and
+tails are measured with a second doubling pass that stops at cycle nodes.
 """
 
 from __future__ import annotations
@@ -68,8 +70,6 @@ def resolve_chains(spark: SparkSession, mapping: DataFrame) -> DataFrame:
     """``alias_id, final_id, hops, cyclic`` for every alias of a one-target-per-alias map."""
     ensure_rdd_checkpoint_dir(spark)
     mapping = mapping.select("alias_id", "canonical_id").checkpoint()
-    m = mapping.count()
-    rounds = max(1, math.ceil(math.log2(m + 1)))
     keys = mapping.select(F.col("alias_id").alias("_k"))
     edges = (
         mapping.join(keys, mapping["canonical_id"] == keys["_k"], "left")
@@ -78,7 +78,12 @@ def resolve_chains(spark: SparkSession, mapping: DataFrame) -> DataFrame:
             F.col("canonical_id").alias("nxt"),
             F.col("_k").isNull().alias("stop"),
         )
+        .checkpoint()
     )
+    # After its first step a walk only visits aliases that are some alias's target, so
+    # no walk is longer than |T| + 1 steps before it ends or revisits an id.
+    targets = edges.where(~F.col("stop")).select("nxt").distinct().count()
+    rounds = max(1, math.ceil(math.log2(targets + 2)))
     walked = _doubling(spark, edges, rounds)
     ended = walked.where("done").select(
         F.col("node").alias("alias_id"),

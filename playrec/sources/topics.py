@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playrec.sources.tables import spread
+
 ENVELOPE_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 )
@@ -18,7 +20,7 @@ ENVELOPE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet topic log as a batch frame."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS))
 
 
 def stream_topic_log(
