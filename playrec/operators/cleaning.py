@@ -61,13 +61,17 @@ def tag_play_lines(lines: DataFrame) -> DataFrame:
         .when(~all_int_text, F.lit("not_integer"))
         .otherwise(F.lit("out_of_range"))
     ).cast("string")
-    return lines.select(
+    parsed = F.struct(
         ints[0].alias("user_id"),
         ints[1].alias("item_id"),
         ints[2].cast("double").alias("rating"),
         v.alias("line"),
         reason.alias("reason"),
     )
+    # A one-element explode keeps filters on the parsed fields above the parse: each
+    # line is parsed once, after any repartition that spreads the lines, instead of the
+    # parse being copied into a filter pushed down to the scan.
+    return lines.select(F.explode(F.array(parsed)).alias("_p")).select("_p.*")
 
 
 def parse_plays(lines: DataFrame) -> DataFrame:
