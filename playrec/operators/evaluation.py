@@ -247,6 +247,15 @@ def evaluate(pairs: DataFrame, scorer: Scorer) -> DataFrame:
     return mean_auc(auc_per_user(scorer(pairs)))
 
 
+def rank_models(results: DataFrame) -> DataFrame:
+    """Number settings by AUC, best first; equal AUC puts the higher ``grid_index`` first.
+
+    The results table has one row per setting, so the global window is small.
+    """
+    w = Window.orderBy(F.desc_nulls_last("auc"), F.desc("grid_index"))
+    return results.withColumn("position", F.row_number().over(w).cast("int"))
+
+
 def cold_start_coverage(split: DataFrame) -> DataFrame:
     """Validation rows whose user, item or either has no training row."""
     train = split.where(F.col("split") == "train")

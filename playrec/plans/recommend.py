@@ -151,12 +151,4 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     results = spark.createDataFrame(
         rows, "grid_index int, rank int, reg_param double, alpha double, auc double, users bigint"
     )
-    return ev_rank_models(results)
-
-
-def ev_rank_models(results: DataFrame) -> DataFrame:
-    """Order settings by AUC, best first; equal AUC puts the higher grid index first."""
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.desc_nulls_last("auc"), F.desc("grid_index"))
-    return results.withColumn("position", F.row_number().over(w).cast("int"))
+    return ev.rank_models(results)

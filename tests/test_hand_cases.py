@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playrec.operators import aliases as alias_ops
 from playrec.operators import cleaning, evaluation, listening
-from playrec.plans.recommend import ev_rank_models
 
 
 def lines(spark, values, with_line_no=False):
@@ -17,6 +16,7 @@ def lines(spark, values, with_line_no=False):
 
 
 def test_play_lines(spark):
+    # Made-up log lines for the test, many deliberately malformed.
     good = ["1 10 3", "1 10 3  ", "1 10 0", "1 10 -2", "+1 010 7"]
     bad = {
         "1  10 3": "field_count",
@@ -38,6 +38,7 @@ def test_play_lines(spark):
 
 
 def test_catalog_lines(spark):
+    # Made-up catalogue lines for the test, several deliberately malformed.
     values = [
         "10\t  Glass Harbour ",
         "11\tSide\tProject",
@@ -68,6 +69,7 @@ def test_catalog_lines(spark):
 
 
 def test_alias_lines_and_map(spark):
+    # Made-up alias lines for the test, several deliberately malformed.
     values = ["9\t8", "9\t8\textra", "\t8", "", "9", "9\t", "x\t8", "\t", "5\t2", "5\t1", "7\t6 "]
     tagged = cleaning.tag_alias_lines(lines(spark, values, True))
     good = sorted((r["alias_id"], r["canonical_id"]) for r in cleaning.parse_aliases(lines(spark, values, True)).collect())
@@ -142,7 +144,7 @@ def test_nan_scores_never_count(spark):
 
 def test_grid_ties_rank_higher_index_first(spark):
     results = spark.createDataFrame([(0, 0.7), (1, 0.9), (2, 0.9)], "grid_index int, auc double")
-    order = [r["grid_index"] for r in ev_rank_models(results).orderBy("position").collect()]
+    order = [r["grid_index"] for r in evaluation.rank_models(results).orderBy("position").collect()]
     assert order == [2, 1, 0]
 
 
