@@ -40,9 +40,8 @@ def holdout(spark: SparkSession, data_dir: str, quarantine: bool = True) -> Hold
     split = inputs.stage(ev.holdout_split(canon, SEED), spark, "holdout_split")
     universe = inputs.stage(ev.item_universe(split), spark, "item_universe")
     positives = ev.user_positives(split)
-    negatives = inputs.stage(
-        ev.sample_negatives(spark, split, universe, positives, SEED), spark, "negatives"
-    )
+    # The sampler checkpoints each round's accepted draws, so its result needs no staging.
+    negatives = ev.sample_negatives(spark, split, universe, positives, SEED)
     return Holdout(split, universe, positives, negatives)
 
 
