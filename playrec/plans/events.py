@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrec.functions.events import epoch_ms_or_null
@@ -214,36 +214,16 @@ def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.read_offsets(spark, root)
 
 
-def resent_messages(log: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Positions of messages repeating an earlier offset's exact bytes in the same topic
-    partition, written at most ``within_seconds`` before them.
+def dedupe_resent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents minus producer resends (same bytes, same partition, <= 60 s).
 
-    Within each (topic, partition, value) group, ordered by write time, the smallest
-    offset written in the preceding ``within_seconds`` (same-time peers included) is
-    below the message's own offset exactly when such an earlier copy exists. The rule
-    needs no assumption that write times grow with offsets.
+    The ingestion stream records resends batch by batch against an index of recent
+    messages, so the de-duplicated collections are final as soon as the stream is.
     """
-    w = (
-        Window.partitionBy("topic", "partition", "value")
-        .orderBy("_us")
-        .rangeBetween(-within_seconds * 1_000_000, 0)
-    )
-    timed = log.select("topic", "partition", "offset", "value", F.unix_micros("timestamp").alias("_us"))
-    flagged = timed.withColumn("_first", F.min("offset").over(w))
-    return flagged.where(F.col("_first") < F.col("offset")).select("topic", "partition", "offset")
-
-
-def dedupe_resent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored documents minus producer resends (same bytes, same partition, <= 60 s)."""
-    root = _ingest(spark, data_dir, events.KINDS, "dedupe")
-    docs = ingestion.read_documents(spark, root)
-    resends = resent_messages(topic_log(spark, data_dir))
-    topic_of = F.when(F.col("collection") == "user", events.USER_TOPIC).otherwise(events.BUSINESS_TOPIC)
-    return (
-        docs.withColumn("topic", topic_of)
-        .join(resends.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-        .select("collection", "partition", "offset", "uid", "event_time", "os_type", "click_count")
-    )
+    root = work_path(spark, "dedupe")
+    query = ingestion.start_ingestion(topic_stream(spark, data_dir), root, dedupe=True)
+    ingestion.run_until_drained(query)
+    return ingestion.read_documents(spark, root, without_resends=True)
 
 
 # ----------------------------------------------------------------------------- stateful

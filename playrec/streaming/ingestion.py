@@ -5,7 +5,12 @@ Each micro-batch is decoded once and written as three outputs under one root fol
 * ``documents/batch_id=N/collection=<kind>``: valid messages as documents (append-only
   collections; duplicates, resends and late events are stored like any other);
 * ``rejects/batch_id=N``: invalid messages with topic, partition, offset, value, reason;
-* ``offsets/batch_id=N``: each topic partition's half-open offset range in the batch.
+* ``offsets/batch_id=N``: each topic partition's half-open offset range in the batch;
+* with ``dedupe``, ``resends/batch_id=N``: positions of producer resends (a message
+  repeating the exact bytes of an earlier offset of its topic partition written at most
+  60 seconds before it), found against ``resend_index``, a per-hour index of recent
+  messages, so ``read_documents(..., without_resends=True)`` gives the de-duplicated
+  collections.
 
 A batch's folders are overwritten when the batch is replayed after a failure, and the
 checkpoint records which offsets each batch id covers, so a restart neither loses nor
@@ -18,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
@@ -60,6 +65,67 @@ class IngestionPaths:
     def checkpoint(self) -> str:
         return self.root + "/_checkpoint"
 
+    @property
+    def resend_index(self) -> str:
+        return self.root + "/resend_index"
+
+    @property
+    def resends(self) -> str:
+        return self.root + "/resends"
+
+
+RESEND_WINDOW_SECONDS = 60
+_HOUR_US = 3_600_000_000
+INDEX_SCHEMA = "topic string, partition int, offset bigint, value binary, _us bigint, batch_id bigint, hour bigint"
+
+
+def flag_resends(candidates: DataFrame, within_seconds: int = RESEND_WINDOW_SECONDS) -> DataFrame:
+    """Mark rows that repeat an earlier offset's exact bytes within ``within_seconds``.
+
+    ``candidates``: ``topic, partition, offset, value, _us`` (write time in microseconds).
+    Within each (topic, partition, value) group ordered by write time, the smallest offset
+    written in the preceding window (same-time peers included) is below a row's own offset
+    exactly when such an earlier copy exists; no ordering of write times by offset is
+    assumed.
+    """
+    w = (
+        Window.partitionBy("topic", "partition", "value")
+        .orderBy("_us")
+        .rangeBetween(-within_seconds * 1_000_000, 0)
+    )
+    return candidates.withColumn("resend", F.min("offset").over(w) < F.col("offset"))
+
+
+def resend_positions(
+    spark: SparkSession, batch: DataFrame, batch_id: int, paths: IngestionPaths
+) -> DataFrame:
+    """Resends of one micro-batch, checked against itself and earlier batches' messages.
+
+    Only the index hours that can hold a copy written up to 60 s before one of the
+    batch's messages are read, so the work per batch follows the batch, not the log.
+    """
+    rows = batch.select(
+        "topic", "partition", "offset", "value", F.unix_micros("timestamp").alias("_us")
+    )
+    bounds = rows.agg(F.min("_us").alias("lo"), F.max("_us").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "topic string, partition int, offset bigint")
+    lo = bounds["lo"] - RESEND_WINDOW_SECONDS * 1_000_000
+    prior = _read_or_empty(spark, paths.resend_index, INDEX_SCHEMA).where(
+        (F.col("hour") >= lo // _HOUR_US)
+        & (F.col("hour") <= bounds["hi"] // _HOUR_US)
+        & (F.col("batch_id") < batch_id)
+        & F.col("_us").between(lo, bounds["hi"])
+    )
+    both = rows.withColumn("_new", F.lit(True)).unionByName(
+        prior.select("topic", "partition", "offset", "value", "_us", F.lit(False).alias("_new"))
+    )
+    flagged = flag_resends(both).where(F.col("_new") & F.col("resend"))
+    rows.withColumn("hour", F.floor(F.col("_us") / F.lit(_HOUR_US)).cast("bigint")).write.mode(
+        "overwrite"
+    ).partitionBy("hour").parquet(f"{paths.resend_index}/batch_id={batch_id}")
+    return flagged.select("topic", "partition", "offset")
+
 
 def offset_ranges(batch: DataFrame) -> DataFrame:
     """Per topic partition in a batch: smallest offset, one past the largest, count."""
@@ -76,6 +142,7 @@ def write_batch(
     paths: IngestionPaths,
     kinds=events.KINDS,
     sink: Callable[[DataFrame, int], None] | None = None,
+    dedupe: bool = False,
 ) -> None:
     """Decode one micro-batch and write its documents, rejects and offset ranges."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -92,6 +159,10 @@ def write_batch(
             sink(docs, batch_id)
         events.rejects(tagged).write.mode("overwrite").parquet(f"{paths.rejects}/batch_id={batch_id}")
         offset_ranges(batch).write.mode("overwrite").parquet(f"{paths.offsets}/batch_id={batch_id}")
+        if dedupe:
+            resend_positions(batch.sparkSession, batch, batch_id, paths).write.mode("overwrite").parquet(
+                f"{paths.resends}/batch_id={batch_id}"
+            )
         tagged.unpersist()
     finally:
         batch.unpersist()
@@ -105,15 +176,17 @@ def start_ingestion(
     available_now: bool = False,
     sink: Callable[[DataFrame, int], None] | None = None,
     query_name: str | None = None,
+    dedupe: bool = False,
 ) -> StreamingQuery:
     """Start the ingestion of a topic-envelope stream into collections under ``root``.
 
     ``trigger`` is the micro-batch interval (5 seconds by default); ``available_now``
-    instead processes everything available and stops, for bounded runs.
+    instead processes everything available and stops, for bounded runs. ``dedupe`` also
+    records producer resends, for ``read_documents(..., without_resends=True)``.
     """
     paths = IngestionPaths(root)
     writer = source.writeStream.foreachBatch(
-        lambda df, bid: write_batch(df, bid, paths, kinds, sink)
+        lambda df, bid: write_batch(df, bid, paths, kinds, sink, dedupe)
     ).option("checkpointLocation", paths.checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -141,9 +214,24 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored document: ``collection, partition, offset`` and the document fields."""
-    docs = _read_or_empty(spark, IngestionPaths(root).documents, DOCUMENT_SCHEMA)
+def read_documents(spark: SparkSession, root: str, without_resends: bool = False) -> DataFrame:
+    """Every stored document: ``collection, partition, offset`` and the document fields.
+
+    With ``without_resends``, documents recorded as producer resends are left out (the
+    ingestion must have run with ``dedupe``).
+    """
+    paths = IngestionPaths(root)
+    docs = _read_or_empty(spark, paths.documents, DOCUMENT_SCHEMA)
+    if without_resends:
+        resends = _read_or_empty(
+            spark, paths.resends, "topic string, partition int, offset bigint, batch_id bigint"
+        )
+        topic = F.when(F.col("collection") == "user", events.USER_TOPIC).otherwise(events.BUSINESS_TOPIC)
+        docs = docs.withColumn("_topic", topic).join(
+            resends.select(F.col("topic").alias("_topic"), "partition", "offset"),
+            ["_topic", "partition", "offset"],
+            "left_anti",
+        )
     return docs.select("collection", "partition", "offset", *events.DOCUMENT_COLUMNS)
 
 

@@ -81,3 +81,37 @@ def test_ingestion_and_totals_survive_restart(spark):
     )
     batch = aggregates.finish_uid_totals(aggregates.uid_totals(aggregates.valid_user_clicks(everything)))
     assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_resends_found_across_micro_batches(spark):
+    root = tempfile.mkdtemp(prefix="playrec-resend-")
+    src = os.path.join(root, "log")
+    t0 = dt.datetime(2026, 5, 4, 12, 0, tzinfo=dt.timezone.utc)
+    # Made-up payloads: the same bytes sent again after 30 s (a resend), after 200 s (kept),
+    # and 10 s after that (a resend of the kept copy); another partition is unaffected.
+    same = bytearray(json.dumps({"uid": "aa11", "event_time": "1", "os_type": "IOS", "click_count": 1}).encode())
+    other = bytearray(json.dumps({"uid": "bb22", "event_time": "2", "os_type": "IOS", "click_count": 2}).encode())
+
+    def at(seconds):
+        return t0 + dt.timedelta(seconds=seconds)
+
+    first = [("user-clicks", 0, 0, at(0), None, same), ("user-clicks", 1, 0, at(5), None, same)]
+    second = [
+        ("user-clicks", 0, 1, at(30), None, same),
+        ("user-clicks", 0, 2, at(230), None, same),
+        ("user-clicks", 0, 3, at(240), None, same),
+        ("user-clicks", 0, 4, at(241), None, other),
+        ("user-clicks", 1, 1, at(400), None, same),
+    ]
+    spark.createDataFrame(first, ENVELOPE_SCHEMA).write.parquet(src)
+
+    def run():
+        q = ingestion.start_ingestion(stream_topic_log(spark, src), root + "/ingest", dedupe=True, trigger="1 second")
+        ingestion.run_until_drained(q)
+
+    run()
+    spark.createDataFrame(second, ENVELOPE_SCHEMA).write.mode("append").parquet(src)
+    run()
+    kept = sorted((r["partition"], r["offset"]) for r in ingestion.read_documents(spark, root + "/ingest", True).collect())
+    assert kept == [(0, 0), (0, 2), (0, 4), (1, 0), (1, 1)]
+    assert ingestion.read_documents(spark, root + "/ingest").count() == 7
