@@ -7,6 +7,7 @@ catalogue and alias files, ``line_no``) or as plain text files. Both shapes end
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
+def table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path`` with ``schema``, or an empty frame if none exists yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has task slots.
 

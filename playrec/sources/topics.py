@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playrec.sources.tables import spread
+from playrec.sources.tables import spread, table_or_empty
 
 ENVELOPE_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
@@ -72,13 +72,11 @@ def append_to_topic_log(
     extra = [c for c in messages.columns if c not in ("topic", "value")]
     key = F.col("event_id") if "event_id" in extra else F.col("value")
     placed = messages.withColumn("partition", F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int"))
-    try:
-        existing = read_topic_log(spark, path).groupBy("topic", "partition").agg(
-            (F.max("offset") + 1).alias("_base")
-        )
-        existing.limit(1).count()
-    except Exception:
-        existing = spark.createDataFrame([], "topic string, partition int, _base bigint")
+    existing = (
+        spread(table_or_empty(spark, path, ENVELOPE_SCHEMA))
+        .groupBy("topic", "partition")
+        .agg((F.max("offset") + 1).alias("_base"))
+    )
     numbered = placed.withColumn(
         "_n", F.row_number().over(Window.partitionBy("topic", "partition").orderBy(key)) - 1
     )

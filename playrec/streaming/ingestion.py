@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.storagelevel import StorageLevel
 
 from playrec.operators import events
+from playrec.sources.tables import table_or_empty
 
 DOCUMENT_SCHEMA = (
     "partition int, offset bigint, uid string, event_time string, os_type string, "
@@ -206,12 +207,7 @@ def run_until_drained(query: StreamingQuery) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+    return table_or_empty(spark, path, schema)
 
 
 def read_documents(spark: SparkSession, root: str, without_resends: bool = False) -> DataFrame:
