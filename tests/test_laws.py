@@ -52,3 +52,37 @@ def test_fallback_serves_popular_artists_to_unknown_listeners(spark):
             assert sources == {"popular"}
             assert {(p["position"], p["item_id"], p["name"]) for p in picks} == popular
     assert requested - known <= set(by_user)
+
+
+def _dot(a, b):
+    from pyspark.sql import functions as F
+
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, v: acc + v)
+
+
+@pytest.mark.parametrize("job", ["implicit", "explicit"])
+def test_factor_tables_cover_the_input_with_finite_values(spark, job):
+    from pyspark.sql import functions as F
+
+    from playrec.plans import cleaning
+
+    where = data_dir("sf0.001")
+    run = recommend.train_implicit_factors if job == "implicit" else recommend.train_explicit_factors
+    table = run(spark, where).persist()
+    canon = cleaning.canonicalize_plays(spark, where)
+    users = {r[0] for r in table.where("side = 'user'").select("id").collect()}
+    items = {r[0] for r in table.where("side = 'item'").select("id").collect()}
+    assert users == {r[0] for r in canon.select("user_id").distinct().collect()}
+    assert items == {r[0] for r in canon.select("item_id").distinct().collect()}
+    bad = table.where(
+        (F.size("features") != 10) | F.exists("features", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    )
+    assert bad.count() == 0
+    if job == "explicit":
+        u = table.where("side = 'user'").select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
+        i = table.where("side = 'item'").select(F.col("id").alias("item_id"), F.col("features").alias("vf"))
+        pred = canon.join(u, "user_id").join(i, "item_id").withColumn("p", _dot("uf", "vf"))
+        mean = canon.agg(F.avg("rating")).first()[0]
+        rmse = pred.agg(F.sqrt(F.avg((F.col("p") - F.col("rating")) ** 2))).first()[0]
+        base = canon.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
+        assert rmse < base
