@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from playrec.functions.events import (
     date_text,
-    epoch_ms_or_null,
     floor_epoch_ms,
     json_fields,
     number_or_null,
@@ -182,10 +181,6 @@ def tag_outbox_all(outbox: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 
-def with_event_ms(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("event_ms", epoch_ms_or_null(F.col("event_time")))
-
-
 def business_hour(docs: DataFrame) -> DataFrame:
     """Business documents with ``hour``: their UTC date text truncated to the hour."""
     return docs.withColumn("hour", F.date_trunc("hour", parse_date_text_utc(F.col("event_time"))))
