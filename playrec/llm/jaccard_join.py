@@ -41,7 +41,7 @@ BLOCK_SHINGLES = 1 << 22
 #: A region of at most so many documents is compared directly.
 SMALL_REGION = 256
 PIVOTS = 8
-WORD_CACHE = 1 << 19
+WORD_CACHE = 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)

@@ -32,8 +32,8 @@ FEATURES = 1 << 16
 EPOCHS = 4
 BATCH_DOCS = 100
 #: Characters of text that a task labels at a time.
-RUN_CHARS = 1 << 23
-WORD_CACHE = 1 << 20
+RUN_CHARS = 1 << 22
+WORD_CACHE = 1 << 18
 WORDS_AT_ONCE = 1 << 15
 
 
