@@ -40,9 +40,13 @@ def json_fields(text: Column) -> Column:
     is not exactly one object (arrays, scalars, truncated or trailing text) gives NULL.
     """
     body = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
-    parsed = F.from_json(text, "map<string,string>", JSON_OPTIONS)
-    shaped = body.startswith("{") & body.endswith("}")
-    return F.when(shaped, parsed)
+    # The parser ignores what follows a complete value, so the text is parsed as the only element
+    # of a list. Text with a "]" could close that list itself and must also fit inside an object.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v:string>", JSON_OPTIONS)
+    closed = ~body.contains("]") | held["v"].isNotNull()
+    only = F.transform(F.array(listed), lambda items: F.when(F.size(items) == 1, F.get(items, F.lit(0))))
+    return F.when(body.startswith("{") & body.endswith("}") & closed, F.get(only, F.lit(0)))
 
 
 def number_or_null(text: Column) -> Column:
@@ -51,9 +55,8 @@ def number_or_null(text: Column) -> Column:
 
 
 def epoch_ms_or_null(text: Column) -> Column:
-    """Epoch milliseconds from ``text`` when it is '-'? digits within timestamp range."""
-    ms = F.when(text.rlike(EPOCH_MS_TEXT), text.try_cast("bigint"))
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), ms)
+    """Epoch milliseconds from ``text`` when it is '-'? digits that fit a bigint."""
+    return F.when(text.rlike(EPOCH_MS_TEXT), text.try_cast("bigint"))
 
 
 def floor_epoch_ms(ts: Column) -> Column:

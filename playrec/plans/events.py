@@ -22,9 +22,10 @@ def topic_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic log table of ``data_dir`` read as a file stream."""
+    """The topic log table of ``data_dir``, one file or a folder of part files, as a file stream."""
     configure(spark)
-    return stream_topic_log(spark, data_dir, glob=f"{TOPIC_LOG}.parquet")
+    # As a pattern, the path may name a single file, which a plain streaming path may not.
+    return stream_topic_log(spark, table_path(data_dir, f"[{TOPIC_LOG[0]}]{TOPIC_LOG[1:]}"))
 
 
 def outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +141,15 @@ def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per write day: valid user clicks, those over an hour late, and the largest lag."""
     docs = _user_docs(spark, data_dir)
     ms = epoch_ms_or_null(F.col("event_time"))
-    lag_us = F.try_subtract(F.unix_micros("timestamp"), F.try_multiply(ms, F.lit(1000)))
+    # As decimals, because the microseconds of a far-off event time exceed a bigint.
+    lag_us = F.unix_micros("timestamp").cast("decimal(20,0)") - ms.cast("decimal(20,0)") * 1000
     return (
         docs.select(F.to_date("timestamp").alias("day"), lag_us.alias("lag_us"))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count(F.when(F.col("lag_us") > F.lit(3600 * 1_000_000), 1)).alias("late"),
-            (F.max("lag_us") / F.lit(1e6)).alias("max_lag_seconds"),
+            (F.max("lag_us").cast("double") / F.lit(1e6)).alias("max_lag_seconds"),
         )
     )
 

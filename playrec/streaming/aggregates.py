@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playrec.functions.events import epoch_ms_or_null
+from playrec.functions.events import MAX_EPOCH_MS, epoch_ms_or_null
 from playrec.operators import events
 from playrec.sources.keyed import KeyedTable
 
@@ -32,8 +32,11 @@ def window_start_ms(ms: Column, width_ms: int = WINDOW_MS) -> Column:
 
 
 def os_window_totals(clicks: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
-    """Events and clicks per os_type and aligned event-time window (batch or stream)."""
-    timed = clicks.where(F.col("event_ms").isNotNull())
+    """Events and clicks per os_type and aligned event-time window (batch or stream).
+
+    Event times that no timestamp can hold have no window.
+    """
+    timed = clicks.where(F.col("event_ms").between(-MAX_EPOCH_MS + width_ms, MAX_EPOCH_MS - width_ms))
     start = window_start_ms(F.col("event_ms"), width_ms).alias("start_ms")
     return timed.groupBy("os_type", start).agg(
         F.count(F.lit(1)).alias("events"), F.sum("click_count").alias("clicks")
