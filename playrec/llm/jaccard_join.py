@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playrec.llm.common import components, durable, words
+from playrec.llm.common import broadcast_if_small, components, durable, words
 
 #: Shingle hashes gathered in a task before they are sent on.
 BATCH_HASHES = 1 << 22
@@ -305,7 +305,7 @@ def link_documents(
         .select("id")
     )
     sets = durable(
-        named.join(met, "id", "left_semi").mapInArrow(
+        named.join(broadcast_if_small(met), "id", "left_semi").mapInArrow(
             _full_sets(size), "id bigint, digest binary, shingles array<bigint>"
         )
     )
