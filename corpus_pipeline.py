@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrec.llm.common import durable, read_corpus
+from playrec.llm.common import broadcast_if_small, durable, read_corpus
 from playrec.llm.decontamination import find_leaks
 from playrec.llm.jaccard_join import link_documents
 from playrec.llm.language_id import UNKNOWN, fit_crf, label_documents
@@ -37,13 +37,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keep the smallest id of every group of near-duplicates."""
     groups = link_documents(docs)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(durable(copies), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(durable(copies)), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = find_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
-    return docs.join(durable(leaks.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    found = broadcast_if_small(durable(leaks.select("doc_id").distinct()))
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
