@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders, e
 lower-case words. Windows of templates are joined by hash. A question leaked word for word
 matches, and so does one whose "12 km" became "15 miles". Placeholders make chance matches likelier,
 so the values behind them are compared as well: wherever the question repeats a value, the document
-must repeat its own.
+must repeat its own. Each occurrence is judged alone, because a document may hold a question several
+times with other values.
 
 Everything is built from SQL functions. Only hashes travel through the join; the values are looked up
 afterwards in the few documents with matches.
@@ -78,7 +79,7 @@ def find_leaks(
 
     Returns the two ids, ``windows`` (how many of the item's template windows the document holds),
     ``coverage`` (their share) and ``changed_values`` (numbers, names and units that differ from the
-    item's). Null texts contain nothing. An item with fewer words than a window, or with hardly
+    item's, in the occurrence that holds most of it). Null texts contain nothing. An item with fewer words than a window, or with hardly
     any but placeholders, could be part of any text and is not searched. Rows without an id are
     left out, and equal rows count once.
     """
@@ -107,34 +108,45 @@ def find_leaks(
         .withColumn("coverage", F.col("windows") / F.col("item_windows"))
         .where(f"coverage >= {COVERAGE}")
     )
-    leaks = durable(leaks.select("id", "item", "windows", "coverage"))
+    leaks = durable(leaks.select("id", "item", "windows", "item_windows", "coverage"))
 
     # Values behind the placeholders, from the documents that hold a question.
     named = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     holders = named.join(broadcast_if_small(leaks.select("id").distinct()), "id", "left_semi")
     found = _windows(holders, "id", "text").select("id", "tokens", F.posexplode_outer("windows").alias("at", "hash"))
-    values = (
-        found.select("id", "hash", F.expr(f"slice(tokens, at + 1, {WINDOW})").alias("values"))
+    aligned = (
+        found.select("id", "hash", "at", F.expr(f"slice(tokens, at + 1, {WINDOW})").alias("values"))
         .join(broadcast_if_small(index), "hash")
-        .join(leaks.select("id", "item"), ["id", "item"])
-        .select("id", "item", F.explode(F.arrays_zip("item_values", "values")).alias("pair"))
-        .where("pair.item_values < '\u0004'")
-        .groupBy("id", "item", "pair.item_values")
-        .agg(F.count_distinct("pair.values").alias("n"), F.min("pair.values").alias("value"))
-        .groupBy("id", "item")
+        .join(leaks.select("id", "item", "item_windows"), ["id", "item"])
+        # Null stands for all places together, which is how a question with inserted words is read.
+        .withColumn("shift", F.explode(F.expr("array(at - item_at, null)")))
+        .withColumn("pairs", F.expr("filter(arrays_zip(item_values, values), p -> p.item_values < '\u0004')"))
+        .select("id", "item", "item_windows", "shift", "item_at", F.explode_outer("pairs").alias("pair"))
+    )
+    occurrences = (
+        aligned.groupBy("id", "item", "item_windows", "shift", "pair.item_values")
         .agg(
-            F.avg((F.col("n") == 1).cast("double")).alias("consistent"),
-            F.sum((F.col("value") != F.col("item_values")).cast("bigint")).alias("changed_values"),
+            F.count_distinct("pair.values").alias("n"),
+            F.max(F.expr("pair.values = pair.item_values")).alias("same"),
+            F.collect_set("item_at").alias("places"),
+        )
+        .groupBy("id", "item", "item_windows", "shift")
+        .agg(
+            F.avg(F.expr("if(item_values is null, null, cast(n = 1 as double))")).alias("consistent"),
+            F.sum(F.expr("if(same, 0L, if(item_values is null, 0L, 1L))")).alias("changed"),
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
         )
-    )
-    return (
-        leaks.join(values, ["id", "item"], "left")
         .where(f"coalesce(consistent, 1) >= {CONSISTENCY}")
-        .select(
-            F.col("id").alias(id_col),
-            F.col("item").alias(item_col),
-            "windows",
-            "coverage",
-            F.coalesce("changed_values", F.lit(0)).alias("changed_values"),
+    )
+    values = (
+        occurrences.groupBy("id", "item", "item_windows")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"),
+            F.min(F.struct(-F.size("places"), "changed")).getField("changed").alias("changed_values"),
         )
+        .where(f"held >= {COVERAGE} * item_windows")
+        .select("id", "item", "changed_values")
+    )
+    return leaks.join(values, ["id", "item"]).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "windows", "coverage", "changed_values"
     )

@@ -66,6 +66,19 @@ def test_leaks_with_changed_values(spark):
     assert {(r["doc_id"], r["item_id"], r["changed_values"] > 0) for r in found.collect()} == {(1, 10, False), (2, 10, True)}
 
 
+def test_leaks_beside_a_variant_of_the_question(spark):
+    item = "A train leaves at 7 and rides 120 km before it meets the other train, how long does it ride"
+    variant = item.replace("120 km", "95 miles").replace("7", "9")
+    padded = item.replace("before it", "before long it")
+    rows = [(1, f"{item}. {variant}."), (2, f"{variant}. Then again. {item}."), (3, f"{variant}. {padded}.")]
+    found = find_leaks(
+        spark.createDataFrame(rows, "doc_id bigint, text string"),
+        spark.createDataFrame([(10, item)], "item_id bigint, text string"),
+    )
+    assert {(r["doc_id"], r["changed_values"]) for r in found.collect() if r["doc_id"] < 3} == {(1, 0), (2, 0)}
+    assert found.count() == 3
+
+
 def test_shards_are_even_and_keep_equal_texts(docs, texts):
     rows = assign_shards(docs, link_equal_texts(docs), shards=4).collect()
     slots = {}
