@@ -67,6 +67,48 @@ def _windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def _whole_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs ``id``, ``item`` and ``windows`` for items that documents hold word for word.
+
+    Both tables have ``id`` and ``tokens``. An item is cut into windows of its own words and values, or is
+    one window if it is shorter, and all of them must follow each other in the document.
+    """
+    plain = "transform(tokens, w -> lower(ltrim('\u0001\u0002\u0003', w)))"
+    wanted = items.select(F.col("id").alias("item"), F.expr(plain).alias("words")).where("size(words) > 0").distinct()
+    wanted = wanted.withColumn("length", F.expr(f"least(size(words), {WINDOW})"))
+    wanted = durable(
+        wanted.select(
+            F.xxhash64("item", "words").alias("version"),
+            "item",
+            "length",
+            (F.size("words") - F.col("length") + 1).alias("windows"),
+            F.posexplode(
+                F.expr("transform(sequence(1, size(words) - length + 1), i -> xxhash64(slice(words, i, length)))")
+            ).alias("item_at", "hash"),
+        )
+    )
+    lengths = [row["length"] for row in wanted.select("length").distinct().collect()]
+    if not lengths:
+        return wanted.select(F.lit(None).cast(docs.schema["id"].dataType).alias("id"), "item", "windows")
+    cut = ", ".join(
+        f"if(size(words) < {n}, array(), transform(sequence(1, size(words) - {n - 1}),"
+        f" i -> struct({n} as length, i as at, xxhash64(slice(words, i, {n})) as hash)))"
+        for n in sorted(lengths)
+    )
+    placed = docs.select("id", F.expr(plain).alias("words")).select(
+        "id", F.explode_outer(F.expr(f"concat({cut})")).alias("window")
+    )
+    return (
+        placed.select("id", "window.*")
+        .join(broadcast_if_small(wanted), ["length", "hash"])
+        .groupBy("id", "item", "version", "windows", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.count_distinct("item_at").alias("held"))
+        .where("held = windows")
+        .select("id", "item", "windows")
+        .distinct()
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -79,9 +121,9 @@ def find_leaks(
 
     Returns the two ids, ``windows`` (how many of the item's template windows the document holds),
     ``coverage`` (their share) and ``changed_values`` (numbers, names and units that differ from the
-    item's, in the occurrence that holds most of it). Null texts contain nothing. An item with fewer words than a window, or with hardly
-    any but placeholders, could be part of any text and is not searched. Rows without an id are
-    left out, and equal rows count once.
+    item's, in the occurrence that holds most of it). Null texts contain nothing. The template of an item with fewer words than a window, or with
+    hardly any but placeholders, could be part of any text, so such an item must stand in the document word for
+    word. Rows without an id are left out, and equal rows count once.
     """
     items = _windows(benchmark.where(F.col(f"`{item_col}`").isNotNull()), item_col, item_text_col)
     index = items.select(
@@ -147,6 +189,11 @@ def find_leaks(
         .where(f"held >= {COVERAGE} * item_windows")
         .select("id", "item", "changed_values")
     )
-    return leaks.join(values, ["id", "item"]).select(
+    changed = leaks.join(values, ["id", "item"]).select("id", "item", "windows", "coverage", "changed_values")
+    rest = items.join(sizes, items["id"] == sizes["item"], "left_anti")
+    whole = _whole_items(searched, rest).select(
+        "id", "item", F.col("windows").cast("bigint"), F.lit(1.0).alias("coverage"), F.lit(0).cast("bigint").alias("changed_values")
+    )
+    return changed.union(whole).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), "windows", "coverage", "changed_values"
     )

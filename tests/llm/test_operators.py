@@ -79,6 +79,16 @@ def test_leaks_beside_a_variant_of_the_question(spark):
     assert found.count() == 3
 
 
+def test_leaks_of_short_questions_and_sums(spark):
+    total = "What is 17 + 25 + 31 + 48 + 52 + 66 + 79 + 83?"
+    rows = [(1, f"Well. Who wrote Hamlet? {total}"), (2, "Who wrote it? " + total.replace("48", "49")), (3, None), (4, "Who")]
+    found = find_leaks(
+        spark.createDataFrame(rows, "doc_id bigint, text string"),
+        spark.createDataFrame([(10, "Who wrote Hamlet?"), (11, total), (12, ""), (13, None)], "item_id bigint, text string"),
+    )
+    assert {tuple(r)[:2] + tuple(r)[3:] for r in found.collect()} == {(1, 10, 1.0, 0), (1, 11, 1.0, 0)}
+
+
 def test_shards_are_even_and_keep_equal_texts(docs, texts):
     rows = assign_shards(docs, link_equal_texts(docs), shards=4).collect()
     slots = {}
