@@ -29,13 +29,13 @@ RULES = {
     "exclamations": ("false", "n_exclamations * 5 > n_words"),
     "short_words": ("n_short_words * 6 > n_words", "n_short_words * 12 < n_words"),
     "word_length": ("false", "word_chars not between 2 * n_words and 15 * n_words"),
-    "lines": ("false", "n_dup_lines >= 3"),
+    "lines": ("false", "n_dup_lines >= 3 and n_dup_lines * 10 > 3 * n_lines"),
 }
 #: The most good documents that a rule may be thought to accuse.
 FALSE_ALARMS = 0.02
 KEEP_FROM = 0.5
 _MEASURES = [
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_exclamations",
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_exclamations",
     "n_short_words",
 ]
 
@@ -49,7 +49,7 @@ def add_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add each text's measures, as bigint columns; a null text counts as empty.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of ``#*$%&|<>``),
-    ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
+    ``n_lines`` (lines with a word), ``n_dup_lines`` (those that equal an earlier line), ``n_repeat_words`` (words in
     windows of eight words that occur twice or more), ``n_capitals``, ``n_exclamations`` and
     ``n_short_words`` (up to three characters). Columns of these names are replaced.
     """
@@ -95,6 +95,7 @@ def add_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_words": "size(_words)",
         "word_chars": "word_chars",
         "n_symbols": "n_symbols",
+        "n_lines": "size(_lines)",
         "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
         "n_repeat_words": f"coalesce({covered}, 0L)",
         "n_capitals": "n_capitals",
@@ -141,9 +142,10 @@ def fit_rules(measured: DataFrame, rounds: int = 50) -> RuleModel:
 
     It starts from the belief that a document is bad if any rule says so. Votes for and against are
     weighed apart, and an abstention says nothing: most junk breaks a single rule and would otherwise
-    be saved by all others. An empty table gives even odds and votes without weight.
+    be saved by all others. Documents that fail the base rules are left out: no vote decides on them, and as a
+    large group of one kind they would pass for what a bad document looks like. An empty table gives even odds and votes without weight.
     """
-    votes = measured.groupBy(*[_vote(name).alias(name) for name in RULES]).agg(F.count(F.lit(1)).alias("n"))
+    votes = measured.where(~base_failed()).groupBy(*[_vote(name).alias(name) for name in RULES]).agg(F.count(F.lit(1)).alias("n"))
     patterns = [([row[name] for name in RULES], row["n"]) for row in votes.collect()]
     good = [0.05 if min(pattern) < 0 else 0.95 for pattern, _ in patterns]
     model = RuleModel(0.5, {name: dict.fromkeys((-1, 1), (0.5, 0.5)) for name in RULES})

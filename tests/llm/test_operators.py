@@ -113,6 +113,21 @@ def test_quality_measures_and_votes(spark):
     assert kept == set(range(2, 62))
 
 
+def test_good_votes_outweigh_one_weak_accusation(spark):
+    # Made-up texts: clean ones, junk, looped ones, a short one with one repeated phrase and a long clean one.
+    rng = random.Random(4)
+    clean = lambda n: " ".join(f"a{w} of" for w in sentence(rng, n, "b").split())
+    good = [clean(40) for _ in range(60)]
+    junk = [" ".join(w + "###" for w in sentence(rng, 60).split()) for _ in range(10)]
+    looped = ["\n".join([clean(10)] * 4) for _ in range(30)]
+    phrase = clean(4)
+    long = "\n".join([clean(20) for _ in range(107)] + [phrase] * 4)
+    rows = [f"{phrase} {clean(24)} {phrase}", long, *good, *junk, *looped]
+    measured = add_measures(spark.createDataFrame(list(enumerate(rows)), "id bigint, text string"))
+    kept = {r["id"] for r in measured.where(fit_rules(measured).kept()).select("id").collect()}
+    assert kept == set(range(62))
+
+
 def test_languages_of_switching_text(spark):
     rng = random.Random(2)
     rows = [(k, sentence(rng, 40, s), s) for k in range(60) for s in ("alpha", "omega")]
