@@ -181,14 +181,10 @@ def main_text(html: str | None) -> str:
     content = [b for b in found if scores[b.path] >= least and 2 * b.link_chars <= len(b.text)]
     if not content:
         return ""
-    # The innermost element with most of the content text also holds the article's short blocks.
-    weights: dict[int, int] = {}
-    for block in content:
-        for holder in block.holders:
-            weights[holder] = weights.get(holder, 0) + len(block.text)
-    most = 0.5 * sum(len(b.text) for b in content)
-    sections = {b.holders[-1] for b in found if b.path.rpartition("/")[2] in HEADINGS | {"p"}} if weights else set()
-    home = max((h for h, w in weights.items() if w >= most and h not in sections), default=None)
+    # The innermost element with all content blocks also holds the article's short blocks.
+    shared = set(content[0].holders).intersection(*(b.holders for b in content))
+    sections = {b.holders[-1] for b in found if b.holders and b.path.rpartition("/")[2] in HEADINGS | {"p"}}
+    home = max(shared - sections, default=None)
     if home is None:
         return "\n\n".join(b.text for b in content)
     return "\n\n".join(b.text for b in found if home in b.holders and (2 * b.link_chars <= len(b.text) or b in content))

@@ -76,6 +76,15 @@ def test_main_text_keeps_the_article_only():
     assert [main_text(t) for t in (None, "", "<nav>a</nav>", "<")] == ["", "", "", "<"]
 
 
+def test_main_text_keeps_every_section():
+    # A made-up page.
+    body = "This sentence, like the others, is long enough to be read as text."
+    parts = ["Headline", *[body] * 4, "Part two", *[body] * 6]
+    first, second = ("".join(f"<p>{t}</p>" for t in part) for part in (parts[1:5], parts[6:]))
+    page = f"<body><article><section><h1>Headline</h1>{first}</section><section><h2>Part two</h2>{second}</section></article>"
+    assert main_text(page).split("\n\n") == parts
+
+
 def test_records_refer_to_their_response():
     # A made-up archive record.
     payload = b"<p>One &amp; two<script>x</script><p>three"
