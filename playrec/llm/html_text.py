@@ -8,7 +8,8 @@ score are content. The element that holds the content blocks then gives back the
 between them, such as headings and one-word paragraphs.
 
 Elements that never hold article text (navigation, forms, scripts and so on), and those whose class
-or id names them as such, are left out before the ratios are formed.
+or id names them as such, are left out before the ratios are formed. A name does not count against an
+element that holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -35,7 +36,11 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)""")
+_HIDDEN_ALONE = re.compile(r"(?<!\S)hidden(?![^\s=/])", re.IGNORECASE)
+#: A class such as has-sidebar speaks of what is inside or beside the element.
+_MENTIONS = re.compile(r"(?<!\S)(?:has|with|no)[-_]\S+", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 #: Their content is not text for readers; it ends only at the element's own end tag.
@@ -58,6 +63,8 @@ ASIDE_NAMES = {
     "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+#: Those that can be longer than the article and still are none.
+REPLIES = {"comment", "comments", "disqus", "replies"}
 #: A start tag of the key ends an open element of these names.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -82,12 +89,34 @@ def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
         return not (tag == "header" and inside_article)
     if not attributes or tag in ("body", "html", "article", "main"):
         return False
-    if _HIDDEN.search(attributes):
-        return True
-    for found in _NAMES.findall(attributes):
-        if ASIDE_NAMES.intersection(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower())):
-            return True
-    return False
+    hidden = _HIDDEN.search(attributes) or _HIDDEN_ALONE.search(_QUOTED.sub("= ", attributes))
+    return bool(hidden or REPLIES & _names(attributes))
+
+
+def _names(attributes: str) -> set[str]:
+    """Words in an element's class, id and role."""
+    found: set[str] = set()
+    for values in _NAMES.findall(attributes):
+        value = re.sub(r"([a-z])([A-Z])", r"\1 \2", _MENTIONS.sub(" ", "".join(values)))
+        found.update(re.split(r"[^a-z]+", value.lower()))
+    return found
+
+
+def _without_named_asides(found: list[Block], named: set[int]) -> list[Block]:
+    """Drop the blocks of elements named as asides, except those that hold most of the page's text.
+
+    Where the page marks its article, only text in there counts: an advert can be longer than the article.
+    """
+    if not named:
+        return found
+    text = [b for b in found if not {"article", "main"}.isdisjoint(b.path.split("/"))] or found
+    sizes = dict.fromkeys(named, 0)
+    for block in text:
+        for holder in named.intersection(block.holders):
+            sizes[holder] += len(block.text) - block.link_chars
+    half = sum(len(b.text) - b.link_chars for b in text) / 2
+    dropped = {holder for holder, size in sizes.items() if size <= half}
+    return [b for b in found if dropped.isdisjoint(b.holders)]
 
 
 def blocks(html: str) -> list[Block]:
@@ -96,7 +125,7 @@ def blocks(html: str) -> list[Block]:
     stack: list[tuple[str, int, bool]] = []  # block elements: tag, number, holds no article text
     parts: list[str] = []
     link_chars = links = opened = 0
-    raw = ""
+    named: set[int] = set()
 
     def close_block() -> None:
         nonlocal link_chars
@@ -112,12 +141,10 @@ def blocks(html: str) -> list[Block]:
         close_block()
         del stack[depth:]
 
-    for token in _TOKEN.finditer(html):
+    at = 0
+    while token := _TOKEN.match(html, at):
+        at = token.end()
         tag = token[2]
-        if raw:
-            if tag and token[1] and tag.lower() == raw:
-                raw = ""
-            continue
         if tag is None:
             text = token[0]
             if text[:2] not in ("<!", "<?"):
@@ -126,7 +153,10 @@ def blocks(html: str) -> list[Block]:
             continue
         tag = tag.lower()
         if tag in RAW:
-            raw = "" if token[1] or token[3].endswith("/") else tag
+            if not token[1] and not token[3].endswith("/"):
+                # What looks like a tag in a script is none.
+                end = re.compile(rf"</{tag}(?![^\s/>])[^>]*>", re.IGNORECASE).search(html, at)
+                at = end.end() if end else len(html)
         elif tag in INLINE:
             if tag == "a":
                 links = 0 if token[1] else 1
@@ -151,8 +181,10 @@ def blocks(html: str) -> list[Block]:
             inside = any(s[0] in ("article", "main") for s in stack)
             hidden = bool(stack and stack[-1][2]) or _is_aside(tag, token[3], inside)
             stack.append((tag, opened, hidden))
+            if tag not in ("body", "html", "article", "main") and ASIDE_NAMES & _names(token[3]):
+                named.add(opened)
     close_block()
-    return found
+    return _without_named_asides(found, named)
 
 
 def path_scores(found: list[Block]) -> dict[str, float]:

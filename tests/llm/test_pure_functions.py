@@ -85,6 +85,24 @@ def test_main_text_keeps_every_section():
     assert main_text(page).split("\n\n") == parts
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<script>for(i=0;i<n;i++) x+=i;</script><div>",
+        "<script>a='<b title=\"';</script><div>",
+        '<div class="overflow-hidden">',
+        '<div class="hidden md:block">',
+        '<div class="has-sidebar">',
+        '<div class="layout sidebar-left">',
+    ],
+)
+def test_main_text_survives_scripts_and_wrappers(start):
+    # Made-up pages.
+    body = "This sentence, like the others, is long enough to be read as text."
+    rest = f'<div hidden><p>{body}</p></div><div class="comments"><p>{body * 20}</p></div><script>x</script>'
+    assert main_text(f"<body>{start}<h1>Headline</h1><p>{body}</p><p>{body}</p></div>{rest}") == f"Headline\n\n{body}\n\n{body}"
+
+
 def test_records_refer_to_their_response():
     # A made-up archive record.
     payload = b"<p>One &amp; two<script>x</script><p>three"
