@@ -12,6 +12,9 @@ Each module holds one operator with a general DataFrame interface:
 * ``sharding``         -- even shards that keep linked documents together
 * ``language_id``      -- language of every word and document by a linear-chain CRF
 * ``quality_rules``    -- quality verdicts learned from rules that vote or abstain
+* ``spelling_variants`` -- words one typing error apart, and the form each stands for
+* ``phrases``          -- phrases whose words occur together far more than apart
+* ``personal_data``    -- identifiers found by patterns, and by the contexts these occur in
 
 ``queries`` applies them to whole tables. Nothing else in the library imports this package.
 """

@@ -12,6 +12,8 @@ from playrec.llm.jaccard_join import link_documents
 from playrec.llm.language_id import fit_crf, label_documents
 from playrec.llm.language_model import score_texts
 from playrec.llm.packing import pack_documents
+from playrec.llm.personal_data import SEEDS, find_identifiers
+from playrec.llm.phrases import find_collocations
 from playrec.llm.quality_rules import add_measures, base_failed, fit_rules
 from playrec.llm.sharding import assign_shards, link_equal_texts
 from playrec.llm.token_codec import describe_token_files, write_token_files
@@ -91,3 +93,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumns(
         {"base_failed": base_failed(), "quality": model.posterior(), "kept": model.kept()}
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: how much of each kind fixed patterns find, and where all of it stands."""
+    found = find_identifiers(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    places = lambda entries: F.array_join(
+        F.transform(entries, lambda e: F.concat_ws(":", e["kind"], e["start"].cast("string"), e["end"].cast("string"))), ","
+    )
+    seeds = F.filter("identifiers", lambda e: e["seed"])
+    kinds = F.transform(seeds, lambda e: e["kind"])
+    return found.select(
+        "doc_id",
+        *[
+            (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in SEEDS
+        ],
+        F.sha2(places(seeds), 256).alias("base_sha256"),
+        places(F.col("identifiers")).alias("spans"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return find_collocations(read_corpus(spark, data_dir, "documents"))
