@@ -143,3 +143,42 @@ def canonicalize_full_chain(plays: DataFrame, mapping: DataFrame, chains: DataFr
         F.col("item_id").alias("raw_item_id"),
         "rating",
     )
+
+
+#: Runs of white space as Unicode defines it, no-break spaces included.
+UNICODE_SPACE = r"\p{IsWhite_Space}+"
+
+
+def same_name_key(name: Column) -> Column:
+    """Names with equal keys differ only in case and in the amount and kind of white space."""
+    return F.trim(F.regexp_replace(F.lower(name), UNICODE_SPACE, " "))
+
+
+def suggest_aliases(names: DataFrame, mapping: DataFrame, totals: DataFrame) -> DataFrame:
+    """Ids that share a name with a more played id, as ``alias_id, canonical_id, name, alias_plays, canonical_plays``.
+
+    ``names`` has one ``name`` per ``item_id``; ids that ``mapping`` already lists as aliases stay out. The most played id of a name is the
+    canonical one (ties: the smaller). Names without any visible character are ignored.
+    """
+    known = mapping.select(F.col("alias_id").alias("item_id"))
+    played = (
+        names.join(known, "item_id", "left_anti")
+        .withColumn("key", same_name_key(F.col("name")))
+        .where("key <> ''")
+        .join(totals.select("item_id", "total_plays"), "item_id", "left")
+        .select("key", "item_id", "name", F.coalesce("total_plays", F.lit(0.0)).alias("plays"))
+    )
+    # The greatest of (plays, -id) is the most played id, and among equals the smallest.
+    best = F.max(F.struct("plays", (-F.col("item_id").cast("bigint")).alias("minus_id"))).alias("best")
+    chosen = played.groupBy("key").agg(best, F.count(F.lit(1)).alias("ids")).where("ids > 1")
+    return (
+        played.join(chosen, "key")
+        .where(F.col("item_id") != -F.col("best.minus_id"))
+        .select(
+            F.col("item_id").alias("alias_id"),
+            (-F.col("best.minus_id")).cast("int").alias("canonical_id"),
+            "name",
+            F.col("plays").alias("alias_plays"),
+            F.col("best.plays").alias("canonical_plays"),
+        )
+    )

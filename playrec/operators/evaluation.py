@@ -296,3 +296,22 @@ def negative_shortfall(positives: DataFrame, negatives: DataFrame) -> DataFrame:
         .where(F.col("negatives") < F.col("positives"))
         .withColumn("shortfall", F.col("positives") - F.col("negatives"))
     )
+
+
+def list_quality(split: DataFrame, recommended: DataFrame, k: int) -> DataFrame:
+    """One row: ``users``, and mean ``precision`` and ``recall`` of lists of ``k`` items against held-out items.
+
+    ``recommended`` has ``user_id, item_id`` rows. Users with rows on both sides of the split count, each the
+    same, also those without a list. Without users the means are null.
+    """
+    trained = split.where(F.col("split") == "train").select("user_id").distinct()
+    held_out = split.where(F.col("split") == "validation").select("user_id", "item_id").distinct()
+    hits = recommended.select("user_id", "item_id", F.lit(1).alias("hit"))
+    per_user = held_out.join(trained, "user_id", "left_semi").join(hits, ["user_id", "item_id"], "left").groupBy("user_id").agg(
+        F.count("hit").alias("hits"), F.count(F.lit(1)).alias("items")
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("items")).alias("recall"),
+    )

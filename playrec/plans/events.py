@@ -210,6 +210,13 @@ def read_click_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("collection", "uid", "event_time", "os_type", "click_count")
 
 
+def export_restore_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both collections as JSON lines and read every document back from these files."""
+    root = _ingest(spark, data_dir, events.KINDS, "collections")
+    ingestion.export_documents(ingestion.read_documents(spark, root), root + "/export")
+    return ingestion.restore_documents(spark, root + "/export")
+
+
 def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's half-open offset range per topic partition."""
     root = _ingest(spark, data_dir, events.KINDS, "offsets")
@@ -260,3 +267,15 @@ def uid_click_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             "last_event_ms bigint, os_type_set array<string>, batch_id bigint"
         )
     )
+
+
+def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits: clicks with pauses of at most 30 minutes, in whatever order they arrive."""
+    root = work_path(spark, "sessions")
+    clicks = aggregates.valid_user_clicks(topic_stream(spark, data_dir))
+    table = aggregates.session_table(spark, root + "/table")
+    query = aggregates.start_keyed_update(
+        aggregates.session_slots(clicks), table, root + "/_checkpoint", available_now=True
+    )
+    ingestion.run_until_drained(query)
+    return aggregates.read_sessions(table)

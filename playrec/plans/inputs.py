@@ -59,12 +59,16 @@ def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 
 def quarantined_plays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the log in one pass into a staged table of typed rows and rejected lines.
+    return quarantine_plays(spark, play_lines(spark, data_dir))
+
+
+def quarantine_plays(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse log lines in one pass into a staged table of typed rows and rejected lines.
 
     Returns ``(plays, rejects)``, both read back from the staged table; the status
     partition keeps each read to its own side.
     """
-    tagged = cleaning.tag_play_lines(play_lines(spark, data_dir))
+    tagged = cleaning.tag_play_lines(lines)
     bad = F.col("reason").isNotNull()
     # Good rows keep only their typed columns: the raw line is stored for rejects alone.
     tagged = tagged.select(
@@ -84,8 +88,12 @@ def quarantined_plays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def quarantined_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_aliases(spark, alias_lines(spark, data_dir))
+
+
+def quarantine_aliases(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Write rejected alias lines to the work folder; return the good alias rows."""
-    tagged = cleaning.tag_alias_lines(alias_lines(spark, data_dir))
+    tagged = cleaning.tag_alias_lines(lines)
     staged = stage(tagged, spark, "alias_lines")
     return cleaning.valid_rows(staged, ["line_no", "alias_id", "canonical_id"])
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrec.operators import evaluation as ev
-from playrec.operators import factors, listening
+from playrec.operators import aliases, factors, listening
+from playrec.operators.similarity import nearest_by_cosine
 from playrec.plans import inputs
-from playrec.plans.evaluation import holdout
+from playrec.plans.evaluation import SEED, holdout
 from playrec.session import work_path
 
 # The tuning grid: rank varies slowest and alpha fastest.
@@ -152,3 +153,55 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "grid_index int, rank int, reg_param double, alpha double, auc double, users bigint"
     )
     return ev.rank_models(results)
+
+
+def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five artists closest in taste to each played artist, with their current names."""
+    saved = train_implicit_factors(spark, data_dir).where(F.col("side") == "item")
+    names = listening.latest_names(inputs.catalog(spark, data_dir)).select(
+        F.col("item_id").alias("similar_item_id"), F.col("name").alias("similar_name")
+    )
+    near = nearest_by_cosine(saved.select("id", "features")).select(
+        F.col("id").cast("int").alias("item_id"), "position", F.col("other_id").cast("int").alias("similar_item_id"), "similarity"
+    )
+    return near.join(names, "similar_item_id", "left").select(
+        "item_id", "position", "similar_item_id", "similar_name", "similarity"
+    )
+
+
+def recommend_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five artists for listeners that the model never saw, without training it again.
+
+    The listeners of ``listener_requests`` are the newcomers: training leaves out all their plays.
+    """
+    canon = inputs.stage(inputs.canonical_plays(spark, data_dir), spark, "canonical_plays")
+    newcomers = listening.requested_users(inputs.requests(spark, data_dir))
+    model = factors.train_factors(spark, canon.join(newcomers, "user_id", "left_anti"))
+    users = factors.fold_in(canon.join(newcomers, "user_id", "left_semi"), model.itemFactors)
+    served = factors.with_users(model, users, work_path(spark, "newcomer_factors"))
+    return factors.top_k(served, 5, served.userFactors.select(F.col("id").alias("user_id")))
+
+
+def suggest_artist_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aliases that the alias list lacks: ids that share a name, each with the most played id of that name."""
+    mapping = inputs.alias_map(spark, data_dir)
+    totals = listening.artist_play_totals(inputs.canonical_plays(spark, data_dir))
+    return aliases.suggest_aliases(listening.latest_names(inputs.catalog(spark, data_dir)), mapping, totals)
+
+
+def top5_holdout_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many held-out artists the model's five picks contain, beside the five most played artists."""
+    canon = inputs.quarantined_canonical_plays(spark, data_dir)
+    split = inputs.stage(ev.holdout_split(canon, SEED), spark, "holdout_split")
+    train = split.where(F.col("split") == "train")
+    users = split.select("user_id").distinct()
+    popular = [r["item_id"] for r in listening.top_by_plays(listening.artist_play_totals(train), 5).collect()]
+    everyone = users.select("user_id", F.explode(F.array(*map(F.lit, popular)).cast("array<int>")).alias("item_id"))
+    baseline = ev.list_quality(split, everyone, 5)
+    if popular:
+        picks = factors.top_k(factors.train_factors(spark, train), 5)
+    else:
+        picks = everyone
+    names = ["precision", "recall"]
+    als = ev.list_quality(split, picks, 5).select("users", *[F.col(c).alias(f"als_{c}") for c in names])
+    return als.join(baseline.select("users", *[F.col(c).alias(f"popularity_{c}") for c in names]), "users")

@@ -195,6 +195,24 @@ LATEST_ARTIST_NAMES = _with(_CATALOG) + """
 SELECT item_id, arg_max(name, line_no) AS name, max(line_no) AS line_no FROM catalog GROUP BY item_id
 """
 
+# White space as Unicode defines it.
+_WHITE_SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+SUGGEST_ARTIST_ALIASES = _with(_PLAYS, _ALIASES, _CATALOG) + f""",
+totals AS (SELECT item_id, sum(rating) AS plays FROM canon GROUP BY item_id),
+named AS (
+  SELECT item_id, name, trim(regexp_replace(lower(name), '{_WHITE_SPACE}', ' ', 'g')) AS key, coalesce(plays, 0) AS plays
+  FROM (SELECT item_id, arg_max(name, line_no) AS name FROM catalog GROUP BY item_id) LEFT JOIN totals USING (item_id)
+  WHERE item_id NOT IN (SELECT alias_id FROM alias_map)
+),
+ranked AS (
+  SELECT *, first_value(item_id) OVER w AS best, first_value(plays) OVER w AS best_plays
+  FROM named WHERE key <> '' WINDOW w AS (PARTITION BY key ORDER BY plays DESC, item_id)
+)
+SELECT item_id AS alias_id, best AS canonical_id, name, plays AS alias_plays, best_plays AS canonical_plays
+FROM ranked WHERE item_id <> best
+"""
+
 ARTIST_LISTENER_COUNTS = _with(_PLAYS, _ALIASES) + """
 SELECT item_id, count(DISTINCT user_id) AS listeners, count(*) AS lines, sum(rating) AS total_plays
 FROM canon GROUP BY item_id
@@ -264,6 +282,19 @@ FROM ranked JOIN names USING (item_id) WHERE position <= 5
 
 HOLDOUT_SPLIT = _with(_PLAYS, _ALIASES, _SPLIT) + "SELECT user_id, item_id, rating, split FROM split"
 
+# Hits of the five most played artists; the factor model's side depends on its fit.
+POPULAR_HOLDOUT_HITS = _with(_PLAYS, _ALIASES, _SPLIT) + """,
+popular AS (
+  SELECT item_id FROM split WHERE split = 'train' GROUP BY item_id ORDER BY sum(rating) DESC, item_id LIMIT 5
+),
+per_user AS (
+  SELECT user_id, count(*) AS items, count(*) FILTER (item_id IN (SELECT item_id FROM popular)) AS hits
+  FROM (SELECT DISTINCT user_id, item_id FROM split WHERE split = 'validation')
+  WHERE user_id IN (SELECT user_id FROM split WHERE split = 'train') GROUP BY user_id
+)
+SELECT count(*) AS users, avg(hits / 5) AS popularity_precision, avg(hits / items) AS popularity_recall FROM per_user
+"""
+
 HOLDOUT_SPLIT_SUMMARY = _with(_PLAYS, _ALIASES, _SPLIT) + """
 SELECT split, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items,
   sum(rating) AS plays
@@ -457,6 +488,21 @@ SELECT uid, count(*) AS events, sum(click_count) AS clicks,
 FROM user_docs GROUP BY uid
 """
 
+CLICK_SESSIONS = _with(_USER_MESSAGES) + """,
+timed AS (
+  SELECT uid, click_count, CAST(event_time AS HUGEINT) AS ms FROM user_docs
+  WHERE regexp_full_match(event_time, '-?[0-9]+') AND TRY_CAST(event_time AS BIGINT) IS NOT NULL
+),
+opened AS (
+  SELECT *, coalesce(ms - lag(ms) OVER (PARTITION BY uid ORDER BY ms) > 1800000, true) AS opens FROM timed
+),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY uid ORDER BY ms ROWS UNBOUNDED PRECEDING) AS session FROM opened
+)
+SELECT uid, CAST(min(ms) AS BIGINT) AS start_ms, CAST(max(ms) AS BIGINT) AS end_ms, count(*) AS events, sum(click_count) AS clicks
+FROM numbered GROUP BY uid, session
+"""
+
 DEDUPE_RESENT_CLICKS = _with(_USER_MESSAGES) + """,
 resends AS (
   SELECT DISTINCT a.topic, a."partition", a."offset"

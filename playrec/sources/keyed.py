@@ -3,7 +3,7 @@
 Each merge appends its rows as one new batch folder; the table's content is, per key,
 the row with the greatest *order* value (a line number, a micro-batch id). Because the
 winner depends only on that value, merges commute, replaying a merge changes nothing,
-and a failed merge can simply be rerun. ``compact`` rewrites the winners as one batch.
+and a failed merge can simply be rerun.
 """
 
 from __future__ import annotations
@@ -43,8 +43,3 @@ class KeyedTable:
             F.max_by(F.struct(*cols), F.col(self.order)).alias("_row")
         )
         return latest.select(*self.key, *[F.col("_row")[c].alias(c) for c in cols])
-
-    def compact(self) -> None:
-        """Rewrite the current rows as a single batch beside the old ones."""
-        current = self.read()
-        current.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}=compact-{uuid.uuid4().hex}")

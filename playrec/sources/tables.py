@@ -50,29 +50,27 @@ def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def read_text_lines(spark: SparkSession, path: str, with_line_order: bool = True) -> DataFrame:
-    """Plain text files as ``value`` rows, with a ``line_no`` that follows file order.
+    """Plain text files as ``value`` rows, with a ``line_no`` that counts lines in file order from 0.
 
-    ``line_no`` is built from the file's rank by name, the split's byte offset and the
-    row's position inside its split, so it increases along each file and across files
-    without sorting the lines. It is not dense; only its order matters to the operators.
-    A split holds at most as many lines as bytes, so offset plus position never collides
-    with the next split.
+    Lines end at a line feed, a carriage return, or the two together. Files follow each other by name.
+    However the files are split for reading, each line keeps its number: a first pass counts
+    the lines of every split, and each split is shifted by the lines before it.
     """
-    df = spark.read.text(path)
+    lines = spark.read.text(path)
     if not with_line_order:
-        return df
-    ordered = df.select(
+        return lines
+    ordered = lines.select(
         "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.monotonically_increasing_id().alias("_at"),
     )
-    # One row per split: its first row id, and the rank of its file by name.
-    splits = ordered.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"))
-    splits = splits.withColumn(
-        "_file_rank", F.dense_rank().over(Window.orderBy("_file")).cast("bigint") - 1
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        ordered.groupBy("_file", "_block")
+        .agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .select("_file", "_block", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     )
-    out = ordered.join(splits, ["_file", "_block"])
-    # 2^20 files x 2^43 bytes per file keeps the key within 63 bits.
-    key = F.col("_file_rank") * F.lit(1 << 43) + F.col("_block") + (F.col("_pos") - F.col("_first"))
-    return out.select("value", key.alias("line_no"))
+    # One row per split of about 128 MB: small beside the lines, which thus stay where they are.
+    numbered = ordered.join(F.broadcast(splits), ["_file", "_block"])
+    return numbered.select("value", (F.col("_at") + F.col("_shift")).alias("line_no"))

@@ -9,7 +9,7 @@ batch rewrites its own batch folder, so the table stays exact across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from playrec.operators import events
 from playrec.sources.keyed import KeyedTable
 
 WINDOW_MS = 5 * 60 * 1000
+SESSION_GAP_MS = 30 * 60 * 1000
 
 
 def valid_user_clicks(envelope: DataFrame) -> DataFrame:
@@ -75,6 +76,38 @@ def finish_uid_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def session_slots(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Per uid and aligned slot of ``gap_ms``: first and last event time, events and clicks (batch or stream).
+
+    Events of one slot are never more than the gap apart, so they always share a session, whatever
+    else arrives later. These totals are therefore all that sessions need: a late event changes one slot, and
+    a user with many clicks is spread over many slots.
+    """
+    ms = F.col("event_ms")
+    slot = F.expr(f"event_ms div {gap_ms} - if(event_ms % {gap_ms} < 0, 1, 0)").alias("slot")
+    return clicks.where(ms.isNotNull()).groupBy("uid", slot).agg(
+        F.min(ms).alias("first_ms"),
+        F.max(ms).alias("last_ms"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum("click_count").alias("clicks"),
+    )
+
+
+def join_slots(slots: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions: runs of a uid's slots with at most ``gap_ms`` between one's last and the next one's first event."""
+    by_time = Window.partitionBy("uid").orderBy("slot")
+    # Far-off event times can be further apart than a bigint holds; their difference is then null.
+    pause = F.try_subtract(F.col("first_ms"), F.lag("last_ms").over(by_time))
+    opened = slots.withColumn("opens", F.coalesce(pause > gap_ms, F.lit(True)).cast("int"))
+    numbered = opened.withColumn("session", F.sum("opens").over(by_time))
+    return numbered.groupBy("uid", "session").agg(
+        F.min("first_ms").alias("start_ms"),
+        F.max("last_ms").alias("end_ms"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.sum("clicks").cast("double").alias("clicks"),
+    ).drop("session")
+
+
 def start_keyed_update(
     aggregated: DataFrame,
     table: KeyedTable,
@@ -105,3 +138,16 @@ def os_window_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def uid_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["uid"], "batch_id")
+
+
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ["uid", "slot"], "batch_id")
+
+
+def read_sessions(table: KeyedTable) -> DataFrame:
+    """The sessions of everything that the stream has read so far."""
+    return join_slots(
+        table.read(
+            "uid string, slot bigint, first_ms bigint, last_ms bigint, events bigint, clicks double, batch_id bigint"
+        )
+    )

@@ -35,6 +35,9 @@ DOCUMENT_SCHEMA = (
     "partition int, offset bigint, uid string, event_time string, os_type string, "
     "click_count double, batch_id bigint, collection string"
 )
+EXPORT_SCHEMA = (
+    "partition int, offset bigint, uid string, event_time string, os_type string, click_count double, collection string"
+)
 REJECT_SCHEMA = (
     "topic string, partition int, offset bigint, value binary, reason string, batch_id bigint"
 )
@@ -100,10 +103,11 @@ def flag_resends(candidates: DataFrame, within_seconds: int = RESEND_WINDOW_SECO
 def resend_positions(
     spark: SparkSession, batch: DataFrame, batch_id: int, paths: IngestionPaths
 ) -> DataFrame:
-    """Resends of one micro-batch, checked against itself and earlier batches' messages.
+    """Resends that one micro-batch brings to light, among its own messages and earlier batches'.
 
-    Only the index hours that can hold a copy written up to 60 s before one of the
-    batch's messages are read, so the work per batch follows the batch, not the log.
+    Messages may arrive in any order: an earlier offset that comes late turns its stored copy into a
+    resend, which is then recorded too. Only the index hours within 60 s of the batch's
+    messages are read, so the work per batch follows the batch, not the log.
     """
     rows = batch.select(
         "topic", "partition", "offset", "value", F.unix_micros("timestamp").alias("_us")
@@ -112,16 +116,18 @@ def resend_positions(
     if bounds["lo"] is None:
         return spark.createDataFrame([], "topic string, partition int, offset bigint")
     lo = bounds["lo"] - RESEND_WINDOW_SECONDS * 1_000_000
+    hi = bounds["hi"] + RESEND_WINDOW_SECONDS * 1_000_000
     prior = _read_or_empty(spark, paths.resend_index, INDEX_SCHEMA).where(
         (F.col("hour") >= lo // _HOUR_US)
-        & (F.col("hour") <= bounds["hi"] // _HOUR_US)
+        & (F.col("hour") <= hi // _HOUR_US)
         & (F.col("batch_id") < batch_id)
-        & F.col("_us").between(lo, bounds["hi"])
+        & F.col("_us").between(lo, hi)
     )
     both = rows.withColumn("_new", F.lit(True)).unionByName(
         prior.select("topic", "partition", "offset", "value", "_us", F.lit(False).alias("_new"))
     )
-    flagged = flag_resends(both).where(F.col("_new") & F.col("resend"))
+    copies = Window.partitionBy("topic", "partition", "value")
+    flagged = flag_resends(both).withColumn("_news", F.max("_new").over(copies)).where(F.col("_news") & F.col("resend"))
     rows.withColumn("hour", F.floor(F.col("_us") / F.lit(_HOUR_US)).cast("bigint")).write.mode(
         "overwrite"
     ).partitionBy("hour").parquet(f"{paths.resend_index}/batch_id={batch_id}")
@@ -146,7 +152,7 @@ def write_batch(
     dedupe: bool = False,
 ) -> None:
     """Decode one micro-batch and write its documents, rejects and offset ranges."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = batch.where(F.col("topic").isin([k.topic for k in kinds])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tagged = events.tag_all(batch, kinds).persist(StorageLevel.MEMORY_AND_DISK)
         docs = tagged.where(F.col("reason").isNull()).select(
@@ -231,6 +237,21 @@ def read_documents(spark: SparkSession, root: str, without_resends: bool = False
     return docs.select("collection", "partition", "offset", *events.DOCUMENT_COLUMNS)
 
 
+def export_documents(docs: DataFrame, path: str, fmt: str = "json", options: dict[str, str] | None = None) -> None:
+    """Write the documents of ``read_documents`` to the new folder ``path``, one sub-folder per collection.
+
+    ``fmt`` is any file format that keeps nulls, empty strings and line breaks apart: JSON text with one
+    document per line, Parquet, ORC, or Avro where its package is installed. CSV does not.
+    """
+    docs.write.format(fmt).options(**(options or {})).partitionBy("collection").save(path)
+
+
+def restore_documents(spark: SparkSession, path: str, fmt: str = "json", options: dict[str, str] | None = None) -> DataFrame:
+    """Read exported documents back, with the schema they were stored with."""
+    docs = spark.read.format(fmt).options(**(options or {})).schema(EXPORT_SCHEMA).load(path)
+    return docs.select("collection", "partition", "offset", *events.DOCUMENT_COLUMNS)
+
+
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _read_or_empty(spark, IngestionPaths(root).rejects, REJECT_SCHEMA).drop("batch_id")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playrec.plans import cleaning, evaluation, events, listening
+from playrec.plans import cleaning, evaluation, events, listening, recommend
 from playrec.plans import reference_sql as ref
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
@@ -52,6 +52,9 @@ CASES = {
     "dedupe_resent_clicks": (events.dedupe_resent_clicks, ref.DEDUPE_RESENT_CLICKS),
     "user_clicks_by_os_window": (events.user_clicks_by_os_window, ref.USER_CLICKS_BY_OS_WINDOW),
     "uid_click_totals": (events.uid_click_totals, ref.UID_CLICK_TOTALS),
+    "click_sessions": (events.click_sessions, ref.CLICK_SESSIONS),
+    "export_restore_collections": (events.export_restore_collections, ref.RUN_CLICK_INGESTION),
+    "suggest_artist_aliases": (recommend.suggest_artist_aliases, ref.SUGGEST_ARTIST_ALIASES),
     "outbox_round_trip": (events.outbox_round_trip, ref.OUTBOX_ROUND_TRIP),
 }
 

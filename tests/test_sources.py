@@ -24,14 +24,6 @@ def test_keyed_merge_is_order_free_and_idempotent(spark):
     assert results[0] == results[1] == results[2] == [(1, "c", 5), (2, "b", 2), (3, "d", 4)]
 
 
-def test_keyed_compact_keeps_content(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="playrec-keyed-"), ["item_id"], "line_no")
-    table.merge(spark.createDataFrame([(1, "a", 1), (1, "b", 2)], NAMES_SCHEMA))
-    before = sorted(tuple(r) for r in table.read(NAMES_SCHEMA).collect())
-    table.compact()
-    assert sorted(tuple(r) for r in table.read(NAMES_SCHEMA).collect()) == before == [(1, "b", 2)]
-
-
 def test_text_lines_keep_file_order(spark):
     folder = tempfile.mkdtemp(prefix="playrec-text-")
     expected = []
@@ -47,7 +39,7 @@ def test_text_lines_keep_file_order(spark):
     df = read_text_lines(session, folder)
     got = [r["value"] for r in df.orderBy("line_no").collect()]
     assert got == expected
-    assert df.select("line_no").distinct().count() == len(expected)
+    assert [r["line_no"] for r in df.orderBy("line_no").collect()] == list(range(len(expected)))
 
 
 def test_topic_log_appends_number_offsets_densely(spark):
