@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 from playrec.llm.common import words
 
 UNKNOWN = "und"
-#: Documents per language, and words of each, from which a model is fitted.
+#: Documents per language, and characters of each, from which a model is fitted.
 SAMPLE_DOCS = 300
-SAMPLE_WORDS = 500
+SAMPLE_CHARS = 4000
 #: Features keep 16 bits of their hashes.
 FEATURES = 1 << 16
 EPOCHS = 4
 BATCH_DOCS = 100
 #: Characters of text that a task labels at a time.
-RUN_CHARS = 1 << 22
-WORD_CACHE = 1 << 18
+RUN_CHARS = 1 << 20
+#: Letters of the words whose scores a task remembers.
+CACHE_BYTES = 1 << 21
 WORDS_AT_ONCE = 1 << 15
 
 
@@ -82,17 +83,23 @@ class CrfModel:
     transitions: np.ndarray
 
     def __post_init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the scores of words seen so far."""
+        self._cached = 0
         self._places: dict[bytes, int] = {}
         self._scores = np.zeros((0, len(self.languages) + 1), np.float32)
 
     def scores(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """Every word's score per language; a last column tells whether it has letters."""
-        if len(self._places) > WORD_CACHE:
-            self.__post_init__()
+        if self._cached > CACHE_BYTES:
+            self.forget()
         known, places = len(self._places), self._places
         found = [np.fromiter((places.setdefault(w, len(places)) for w in text), np.int32, len(text)) for text in texts]
         new = list(islice(places, known, None))
         if new:
+            self._cached += sum(map(len, new))
             lettered = np.array([has_letter(word) for word in new], np.float32)[:, None]
             rows = [
                 word_scores(self.weights, *word_features(new[k : k + WORDS_AT_ONCE]))
@@ -138,11 +145,13 @@ class CrfModel:
 
     def label(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and probability of each text; words without letters have no say."""
+        if not self.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
         scores = self.scores([words(text) for text in texts])
         labels = []
         for own, chances in zip(scores, self.marginals(scores), strict=True):
             lettered = own[:, -1] > 0
-            if not len(self.languages) or not lettered.any():
+            if not lettered.any():
                 labels.append((UNKNOWN, 0.0))
                 continue
             mean = chances[lettered].mean(0)
@@ -152,26 +161,33 @@ class CrfModel:
 
 
 def fit_crf(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> CrfModel:
-    """Fit a model on a sample of labelled texts: ``SAMPLE_DOCS`` per language, chosen by hash.
+    """Fit a model on a sample of labelled texts: about ``SAMPLE_DOCS`` per language, chosen by a hash of their rows.
 
-    Every word takes its document's language; a text longer than ``SAMPLE_WORDS`` is not sampled. The
-    transitions start from how rarely texts switch and are learned along with the features, by gradient
+    Every language with a text is learned. Every word takes its document's language; long texts lend their
+    first ``SAMPLE_CHARS`` characters. The transitions start from how rarely texts switch and are learned along with the features, by gradient
     ascent on the likelihood of the labels. Without labelled texts, the model knows no language.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = rows.where("lang is not null and text is not null").where(F.length("text") < 8 * SAMPLE_WORDS)
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    # Twice the share needed, so that the limit rarely finds too few.
-    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(2 * SAMPLE_DOCS / n)) for k, n in counts.items()], F.lit(0.0))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    languages = sorted(counts)
+    rows = labelled.select(
+        F.left(F.col(f"`{text_col}`"), F.lit(SAMPLE_CHARS)).alias("text"),
+        F.col(f"`{lang_col}`").alias("lang"),
+        F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns]).alias("hash"),
+    ).where("lang is not null and text is not null")
+    known = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min_by("text", "hash").alias("text")).collect()
+    languages = sorted(r["lang"] for r in known)
+    samples = {r["lang"]: [r["text"]] for r in known}
+    # One more pass for all languages; twice the share needed, so that it rarely finds too few.
+    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(2 * SAMPLE_DOCS / r["n"])) for r in known], F.lit(0.0))
+    chosen = rows.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
+    for row in chosen.orderBy("hash").select("lang", "text").collect() if known else []:
+        if len(samples[row["lang"]]) < SAMPLE_DOCS:
+            samples[row["lang"]].append(row["text"])
     model = CrfModel(languages, np.zeros((FEATURES, len(languages)), np.float32), np.eye(len(languages)) * 3)
     truths: list[int] = []
     texts: list[np.ndarray] = []
     places: dict[bytes, int] = {}
     for k, lang in enumerate(languages):
-        for row in chosen.where(F.col("lang") == lang).orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS).collect():
-            found = [places.setdefault(w, len(places)) for w in words(row["text"]) if has_letter(w)]
+        for text in samples[lang]:
+            found = [places.setdefault(w, len(places)) for w in words(text) if has_letter(w)]
             if found:
                 truths.append(k)
                 texts.append(np.array(found))
@@ -210,22 +226,25 @@ def label_documents(docs: DataFrame, model: CrfModel, text_col: str = "text") ->
     source = docs.select(*[F.col(f"`{c}`") for c in names])
     schema = ", ".join([*(f"`{c}` {t}" for c, t in source.dtypes), "lang_pred string", "score double"])
     column = names.index(text_col)
-    # A worker keeps the model, and the words it has scored, from one task to the next.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        for batch in batches:
-            start = 0
-            while start < batch.num_rows:
-                texts, held = [], 0
-                while start + len(texts) < batch.num_rows and (not texts or held < RUN_CHARS):
-                    texts.append(batch.column(column)[start + len(texts)].as_py())
-                    held += len(texts[-1] or "")
-                labels = own.label(texts)
-                part = batch.slice(start, len(texts))
-                added = [pa.array([v[0] for v in labels], pa.string()), pa.array([v[1] for v in labels], pa.float64())]
-                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*names, "lang_pred", "score"])
-                start += len(texts)
+        try:
+            for batch in batches:
+                start = 0
+                while start < batch.num_rows:
+                    texts, held = [], 0
+                    while start + len(texts) < batch.num_rows and (not texts or held < RUN_CHARS):
+                        texts.append(batch.column(column)[start + len(texts)].as_py())
+                        held += len(texts[-1] or "")
+                    labels = own.label(texts)
+                    part = batch.slice(start, len(texts))
+                    added = [pa.array([v[0] for v in labels], pa.string()), pa.array([v[1] for v in labels], pa.float64())]
+                    yield pa.RecordBatch.from_arrays([*part.columns, *added], [*names, "lang_pred", "score"])
+                    start += len(texts)
+        finally:
+            # The worker outlives the task, and with it the model.
+            own.forget()
 
     return source.mapInArrow(run, schema)

@@ -137,6 +137,20 @@ def test_languages_of_switching_text(spark):
     assert [r["lang_pred"] for r in found.collect()] == ["alpha", "und", "und", "omega"]
 
 
+def test_languages_of_long_equal_and_unlabelled_texts(spark):
+    # Made-up texts: one language has only long texts, one repeats a single text.
+    rng = random.Random(4)
+    rows = [(k, sentence(rng, 2000, "alpha"), "alpha") for k in range(20)]
+    rows += [(k, "omega1 omega2 omega3", "omega") for k in range(3000)]
+    schema = "k int, text string, lang string"
+    labelled = spark.createDataFrame(rows, schema)
+    texts = spark.createDataFrame([(sentence(rng, 30, s),) for s in ("alpha", "omega")], "text string")
+    assert [r["lang_pred"] for r in label_documents(texts, fit_crf(labelled)).collect()] == ["alpha", "omega"]
+    assert fit_crf(labelled.drop("k")).languages == ["alpha", "omega"]
+    unlabelled = fit_crf(spark.createDataFrame([(1, "alpha1", None)], schema))
+    assert {tuple(r)[1:] for r in label_documents(texts, unlabelled).collect()} == {("und", 0.0)}
+
+
 def test_language_model_beats_word_counts(spark):
     # Words with one ending keep to themselves, which single word counts cannot tell.
     rng = random.Random(3)
