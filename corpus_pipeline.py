@@ -21,16 +21,32 @@ from playrec.session import configure, work_path
 LANGUAGE_SHARE = 0.5
 
 
+def _fold_columns(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one, so that operators may add columns of any name."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _unfold_columns(docs: DataFrame, names: list[str]) -> DataFrame:
+    return docs.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in names])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language accounts for."""
-    labelled = label_documents(docs, fit_crf(docs))
-    return labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SHARE)).select(*docs.columns)
+    """Drop documents without letters and those that no language accounts for.
+
+    Null texts go too; repeated rows are judged alike. Without any labelled document nothing can be judged, and all stay.
+    """
+    model = fit_crf(docs)
+    if not model.languages:
+        return docs
+    labelled = label_documents(_fold_columns(docs), model)
+    known = labelled.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SHARE))
+    return _unfold_columns(known, docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules together find bad."""
+    """Drop documents that the quality rules together find bad; null texts count as empty and go too."""
     model = fit_rules(durable(add_measures(docs.select("text")).drop("text")))
-    return add_measures(docs).where(model.kept()).select(*docs.columns)
+    return _unfold_columns(add_measures(_fold_columns(docs)).where(model.kept()), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

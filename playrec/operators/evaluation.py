@@ -6,9 +6,8 @@ from the universe; score positives and negatives with any scorer; compute each u
 share of (positive, negative) pairs won strictly; average over users.
 
 Nothing here builds a users x items product or a per-user pair list. Negatives come from
-a bounded per-user draw budget, and AUC uses per-score counts with a running sum, so each
-per-user window holds at most one row per distinct score (bounded by the item universe)
-however many plays the user has.
+a bounded per-user draw budget, and AUC uses per-score counts with a running sum. Both are numbered in
+parts, so no window covers all draws or scores of a user.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ Scorer = Callable[[DataFrame], DataFrame]
 """Adds a ``score`` column to ``user_id, item_id, ...`` pairs; may drop pairs."""
 
 TRAIN_SHARE = 9000  # out of 10,000 hash buckets: the 90/10 holdout split
+SCORE_RANGES = 8  # ranges of scores for each doubling
 INDEX_BITS = 16  # items per numbering bucket of the dense index: at most 2^16
 
 
@@ -155,14 +155,7 @@ def sample_negatives(
             "user_id", "p", "budget", F.coalesce("_got", F.lit(0)).alias("_got")
         )
         done = (F.col("_got") >= F.col("p")) | (F.col("budget") >= n_items)
-        ranked = accepted.withColumn(
-            "_k", F.row_number().over(Window.partitionBy("user_id").orderBy("draw"))
-        )
-        results.append(
-            ranked.join(status.where(done).select("user_id", "p"), "user_id")
-            .where(F.col("_k") <= F.col("p"))
-            .select("user_id", "draw", "item_id")
-        )
+        results.append(_first_draws(accepted, status.where(done).select("user_id", "p"), chunk))
         short = status.where(~done)
         if short.limit(1).count() == 0:
             break
@@ -177,6 +170,31 @@ def sample_negatives(
     )
 
 
+def _first_draws(accepted: DataFrame, wanted: DataFrame, chunk: int) -> DataFrame:
+    """Each user's first ``p`` accepted draws.
+
+    Draws are numbered inside chunks, and each chunk starts after those before it, so a user with very many
+    draws is never sorted by one task.
+    """
+    chunked = accepted.withColumn("_chunk", F.expr(f"draw div {chunk}"))
+    earlier = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        chunked.groupBy("user_id", "_chunk")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .join(wanted, "user_id")
+        .where(F.col("_before") < F.col("p"))
+        .select("user_id", "_chunk", (F.col("p") - F.col("_before")).alias("_left"))
+    )
+    nth = F.row_number().over(Window.partitionBy("user_id", "_chunk").orderBy("draw"))
+    return (
+        chunked.withColumn("_k", nth)
+        .join(starts, ["user_id", "_chunk"])
+        .where(F.col("_k") <= F.col("_left"))
+        .select("user_id", "draw", "item_id")
+    )
+
+
 def labelled_pairs(split: DataFrame, negatives: DataFrame) -> DataFrame:
     """Validation rows as label 1 (repeats kept) and sampled negatives as label 0."""
     pos = split.where(F.col("split") == "validation").select(
@@ -216,16 +234,27 @@ def auc_per_user(scored: DataFrame) -> DataFrame:
     ties count 0 and repeats each count. Pairs are first counted per user and score;
     ``below`` is the running count of negatives at strictly lower scores, so
     ``auc = sum(p * below) / (P * N)``. NULL and NaN scores never count.
+
+    The running count has two levels, inside ranges of scores and over a user's ranges, so a user with
+    very many scores is spread over many tasks.
     """
     ok = scored.where(F.col("score").isNotNull() & ~F.isnan(F.col("score")))
     per_score = ok.groupBy("user_id", "score").agg(
         F.sum(F.col("label")).cast("bigint").alias("p"),
         F.sum(1 - F.col("label")).cast("bigint").alias("n"),
     )
-    w = Window.partitionBy("user_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = per_score.withColumn("below", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    # Ranges grow with the size of a score, in both directions from 0, and never cut between equal scores.
+    size = F.floor(SCORE_RANGES * F.log2(1 + 1024 * F.abs("score")))
+    ranged = per_score.withColumn("range", F.signum("score").cast("bigint") * size)
+    lower = Window.partitionBy("user_id", "range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("below", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    per_range = inside.groupBy("user_id", "range").agg(
+        F.sum(F.col("p") * F.col("below")).alias("wins"), F.sum("p").alias("p"), F.sum("n").alias("n")
+    )
+    earlier = Window.partitionBy("user_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    with_below = per_range.withColumn("below", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     per_user = with_below.groupBy("user_id").agg(
-        F.sum(F.col("p") * F.col("below")).alias("wins"),
+        F.sum(F.col("wins") + F.col("p") * F.col("below")).alias("wins"),
         F.sum("p").alias("positives"),
         F.sum("n").alias("negatives"),
     )

@@ -1,6 +1,8 @@
 """Small hand-built inputs with known answers, odd rows included."""
 
 import hashlib
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -236,3 +238,25 @@ def test_encode_then_decode_round_trip(spark):
     assert decoded[1]["event_time"] == "1777852807999" == decoded[2]["event_time"]
     assert decoded[4]["event_time"] == "-1" and decoded[4]["click_count"] == 2.5
     assert decoded[5]["event_time"] == "Mon May 04 13:05:09 UTC 2026" and decoded[5]["uid"] is None
+
+
+def test_auc_over_many_score_ranges_equals_pair_counting(spark):
+    rng = random.Random(9)
+    scores = [0.0, -0.0, 1e-9, -1e-9, 0.5, -0.5, 3.0, 1e6, -1e6, math.inf]
+    rows = [(u, rng.choice(scores + [rng.gauss(0, 10)]), rng.randrange(2)) for u in (1, 2, 3) for _ in range(200)]
+    found = evaluation.auc_per_user(spark.createDataFrame(rows, "user_id int, score double, label int")).collect()
+    for r in found:
+        pos = [s for u, s, label in rows if u == r["user_id"] and label]
+        neg = [s for u, s, label in rows if u == r["user_id"] and not label]
+        assert abs(r["auc"] - sum(p > n for p in pos for n in neg) / (len(pos) * len(neg))) < 1e-12
+    assert len(found) == 3
+
+
+def test_draws_numbered_in_small_chunks(spark):
+    rows = [(u, i, 1.0, "validation") for u in (1, 2) for i in range(60 * u)] + [(3, i, 1.0, "train") for i in range(400)]
+    split = spark.createDataFrame(rows, "user_id int, item_id int, rating double, split string")
+    universe = evaluation.item_universe(split)
+    whole = evaluation.sample_negatives(spark, split, universe)
+    small = evaluation.sample_negatives(spark, split, universe, chunk=7)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, small.collect()))
+    assert whole.where("user_id = 1").count() == 60
