@@ -107,7 +107,7 @@ def word_tokenizer(path: str) -> WordTokenizer:
 
 
 def encode_batches(
-    batches: Iterator[pa.RecordBatch], path: str, max_chars: int = 1 << 22
+    batches: Iterator[pa.RecordBatch], path: str, max_chars: int = 1 << 20
 ) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
     """Encode ``(id, text)`` batches in runs of at most ``max_chars`` characters or one text.
 
