@@ -4,17 +4,18 @@ Every block of text has a path of tags from the root to it. Article text sits un
 carry long, punctuated blocks; menus and link lists sit under paths with many short ones. For each
 path the text length and the punctuation per block are aggregated, both are smoothed over
 neighbouring paths in page order and multiplied, and paths above a share of the page's best
-score are content. The element that holds the content blocks then gives back the short blocks
-between them, such as headings and one-word paragraphs.
+score are content. Short blocks beside content, such as headings and table cells, come with it.
 
 Elements that never hold article text (navigation, forms, scripts and so on), and those whose class
 or id names them as such, are left out before the ratios are formed. A name does not count against an
-element that holds most of the page's text.
+element that holds most of the page's text. Time grows in proportion to the page's length, however
+broken or deeply nested its markup is.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -29,12 +30,19 @@ THRESHOLD = 0.1
 #: Weights of a path and its neighbours in page order.
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|[^<]+|<",
-    re.DOTALL,
-)
+
+
+def _tokens(attributes: str) -> re.Pattern[str]:
+    """Comments, tags (slash, name, attributes) and text."""
+    return re.compile(
+        rf"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:{attributes})*+)>|[^<]+|<", re.DOTALL
+    )
+
+
+#: Quotes only count after an equals sign.
+_TOKEN = _tokens(r"""=\s*+(?:"[^"]*+"|'[^']*+')|[^>]""")
+#: For pages with a quote that never ends: every tag ends at the next bracket.
+_LOOSE_TOKEN = _tokens("[^>]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)""")
@@ -45,16 +53,17 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
 #: Their content is not text for readers; it ends only at the element's own end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "select"}
-#: Elements without content.
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Elements inside a line of text; all others begin and end a block.
-INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
-    "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
-    "var", "wbr",
-}
+#: Controls inside a line of text; without an end tag they hide nothing.
+CONTROLS = {"button", "canvas", "object"}
+#: Elements that begin and end a block; all others, unknown ones too, are part of a line of text.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div",
+    "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "frameset", "h1", "h2", "h3", "h4", "h5", "h6",
+    "head", "header", "hgroup", "hr", "html", "legend", "li", "listing", "main", "menu", "nav", "ol", "optgroup",
+    "option", "p", "pre", "search", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
+}
 #: Elements that never hold article text.
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head", "object", "canvas"}
+ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head"}
 #: Words in a class, id or role that mark such an element.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -62,27 +71,46 @@ ASIDE_NAMES = {
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promoted",
     "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
-}
+}
 #: Those that can be longer than the article and still are none.
 REPLIES = {"comment", "comments", "disqus", "replies"}
 #: A start tag of the key ends an open element of these names.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
-}
+}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements by which a page marks its article.
+ARTICLE = {"article", "main"}
 
 
 @dataclass(slots=True)
 class Block:
-    """One block of text, its tag path, and the open elements that hold it."""
+    """One block of text: its tag path and the element that holds it, as numbers."""
 
     text: str
-    path: str
-    holders: tuple[int, ...]
+    path: int
+    holder: int
     link_chars: int
 
 
+@dataclass(slots=True)
+class Page:
+    """A page's block elements in order, parents before their children, and its text."""
+
+    tags: list[str]
+    parents: list[int]
+    in_article: list[bool]
+    blocks: list[Block]
+
+    def totals(self, own: dict[int, int]) -> list[int]:
+        """Sums of the elements' own values over everything inside them."""
+        sums = [own.get(k, 0) for k in range(len(self.tags))]
+        for k in range(len(sums) - 1, 0, -1):
+            sums[self.parents[k]] += sums[k]
+        return sums
+
+
 def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in ASIDE:
         # An article's own header holds its headline.
@@ -102,47 +130,70 @@ def _names(attributes: str) -> set[str]:
     return found
 
 
-def _without_named_asides(found: list[Block], named: set[int]) -> list[Block]:
-    """Drop the blocks of elements named as asides, except those that hold most of the page's text.
+def _without_named_asides(page: Page, named: set[int]) -> list[Block]:
+    """Leave out the blocks of elements named as asides, except those that hold most of the page's text.
 
     Where the page marks its article, only text in there counts: an advert can be longer than the article.
     """
     if not named:
-        return found
-    text = [b for b in found if not {"article", "main"}.isdisjoint(b.path.split("/"))] or found
-    sizes = dict.fromkeys(named, 0)
-    for block in text:
-        for holder in named.intersection(block.holders):
-            sizes[holder] += len(block.text) - block.link_chars
-    half = sum(len(b.text) - b.link_chars for b in text) / 2
-    dropped = {holder for holder, size in sizes.items() if size <= half}
-    return [b for b in found if dropped.isdisjoint(b.holders)]
-
-
-def blocks(html: str) -> list[Block]:
-    """The page's text blocks in order, without those of elements that hold no article text."""
-    found: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # block elements: tag, number, holds no article text
+        return page.blocks
+    own: Counter[int] = Counter()
+    for block in [b for b in page.blocks if page.in_article[b.holder]] or page.blocks:
+        own[block.holder] += len(block.text) - block.link_chars
+    sizes = page.totals(own)
+    left_out = [False] * len(sizes)
+    for k in range(1, len(sizes)):
+        left_out[k] = left_out[page.parents[k]] or (k in named and 2 * sizes[k] <= sizes[0])
+    return [b for b in page.blocks if not left_out[b.holder]]
+
+
+def read_page(html: str) -> Page:
+    """The page's elements and text blocks, without the text of elements that hold no article."""
+    page = Page([""], [0], [False], [])
+    paths: dict[tuple[int, str], int] = {}
+    stack = [(0, 0, False)]  # open block elements: number, path, holds no article text
+    depth_of: Counter[str] = Counter()  # how many elements of a tag are open
     parts: list[str] = []
-    link_chars = links = opened = 0
+    link_chars = links = 0
     named: set[int] = set()
+    endless: set[str] = set()
+    pattern = _TOKEN
 
     def close_block() -> None:
         nonlocal link_chars
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
-        if text and not (stack and stack[-1][2]):
-            found.append(
-                Block(text, "/".join(s[0] for s in stack), tuple(s[1] for s in stack), min(link_chars, len(text)))
-            )
+        holder, path, hidden = stack[-1]
+        if text and not hidden:
+            page.blocks.append(Block(text, path, holder, min(link_chars, len(text))))
         parts.clear()
         link_chars = 0
 
-    def close_to(depth: int) -> None:
-        close_block()
-        del stack[depth:]
-
-    at = 0
-    while token := _TOKEN.match(html, at):
+    def leave() -> str:
+        tag = page.tags[stack.pop()[0]]
+        depth_of[tag] -= 1
+        return tag
+
+    def skip(tag: str, at: int) -> int:
+        """Where the content of a script or control ends."""
+        # What looks like a tag in a script is none.
+        end = None if tag in endless else re.compile(rf"</{re.escape(tag)}(?![^\s/>])[^>]*>", re.I).search(html, at, last)
+        if end:
+            return end.end()
+        endless.add(tag)
+        return at if tag in CONTROLS else len(html)
+
+    at, last = 0, html.rfind(">") + 1
+    while at < len(html):
+        if at >= last:
+            # No tag can end any more.
+            parts.append(html[at:])
+            link_chars += len(html) - at if links else 0
+            break
+        token = pattern.match(html, at)
+        if token[0] == "<" and pattern is _TOKEN:
+            loose = _LOOSE_TOKEN.match(html, at)
+            if loose[2]:
+                token, pattern = loose, _LOOSE_TOKEN
         at = token.end()
         tag = token[2]
         if tag is None:
@@ -152,44 +203,45 @@ def blocks(html: str) -> list[Block]:
                 link_chars += len(text) if links else 0
             continue
         tag = tag.lower()
-        if tag in RAW:
+        if tag in RAW or tag in CONTROLS:
             if not token[1] and not token[3].endswith("/"):
-                # What looks like a tag in a script is none.
-                end = re.compile(rf"</{tag}(?![^\s/>])[^>]*>", re.IGNORECASE).search(html, at)
-                at = end.end() if end else len(html)
-        elif tag in INLINE:
+                at = skip(tag, at)
+        elif tag not in BLOCKS:
             if tag == "a":
                 links = 0 if token[1] else 1
-            elif tag in ("br", "wbr", "img"):
-                parts.append(" " if tag == "br" else "")
-        elif tag in VOID:
+            elif tag == "br":
+                parts.append(" ")
+        elif tag == "hr":
             close_block()
         elif token[1]:
-            names = [s[0] for s in stack]
-            if tag in names:
-                close_to(len(names) - 1 - names[::-1].index(tag))
-            else:
-                close_block()
+            close_block()
+            while depth_of[tag] and leave() != tag:
+                pass
         else:
+            close_block()
             # A paragraph ends where any other block begins; list and table parts end their like.
             ends = CLOSES.get(tag, set()) | {"p"}
-            depth = len(stack)
-            while depth and stack[depth - 1][0] in ends:
-                depth -= 1
-            close_to(depth)
-            opened += 1
-            inside = any(s[0] in ("article", "main") for s in stack)
-            hidden = bool(stack and stack[-1][2]) or _is_aside(tag, token[3], inside)
-            stack.append((tag, opened, hidden))
+            while page.tags[stack[-1][0]] in ends:
+                leave()
+            parent, path, hidden = stack[-1]
+            number = len(page.tags)
+            inside = page.in_article[parent]
+            page.tags.append(tag)
+            page.parents.append(parent)
+            page.in_article.append(inside or tag in ARTICLE)
+            depth_of[tag] += 1
+            hidden = hidden or _is_aside(tag, token[3], inside)
+            stack.append((number, paths.setdefault((path, tag), len(paths) + 1), hidden))
             if tag not in ("body", "html", "article", "main") and ASIDE_NAMES & _names(token[3]):
-                named.add(opened)
+                named.add(number)
     close_block()
-    return _without_named_asides(found, named)
+    page.blocks = _without_named_asides(page, named)
+    return page
 
 
-def path_scores(found: list[Block]) -> dict[str, float]:
+def path_scores(found: list[Block]) -> dict[int, float]:
     """The fused text and punctuation ratio of every tag path, smoothed in page order."""
-    totals: dict[str, np.ndarray] = {}
+    totals: dict[int, np.ndarray] = {}
     for block in found:
         own = totals.setdefault(block.path, np.zeros(3))
         own += (len(block.text) - block.link_chars, len(_PUNCTUATION.findall(block.text)), 1)
@@ -203,23 +255,55 @@ def path_scores(found: list[Block]) -> dict[str, float]:
     return dict(zip(totals, ratios[:, 0] * (1 + ratios[:, 1]), strict=True))
 
 
+def _beside_content(page: Page, content: list[Block]) -> list[Block]:
+    """The content blocks and the short blocks that belong to them, in page order.
+
+    A part of the page without content of its own, such as a heading, a table or a menu, is judged as a
+    whole. In a marked article it belongs to the text unless it is a list of links. Elsewhere it must also
+    stand directly beside content, or be a heading.
+    """
+    holds = page.totals(Counter(b.holder for b in content))
+    columns = {page.parents[b.holder] for b in content} | {b.holder for b in content}
+    # The outermost element without content around each element; 0 if it has content.
+    part = [0] * len(holds)
+    for k in range(1, len(holds)):
+        part[k] = 0 if holds[k] else part[page.parents[k]] or k
+    text: Counter[int] = Counter()
+    linked: Counter[int] = Counter()
+    for block in page.blocks:
+        if page.tags[block.holder] not in HEADINGS:
+            text[part[block.holder]] += len(block.text)
+            linked[part[block.holder]] += block.link_chars
+    chosen = {id(b) for b in content}
+
+    def belongs(block: Block) -> bool:
+        root = part[block.holder]
+        if id(block) in chosen:
+            return True
+        if not root:
+            return page.in_article[block.holder] or block.holder in columns
+        around = page.parents[root]
+        if page.tags[root] in HEADINGS | {"p"} and (page.in_article[around] or around in columns):
+            return True
+        if page.in_article[around] or around in columns:
+            return 2 * linked[root] <= text[root]
+        return not text[root] and not block.link_chars
+
+    return [b for b in page.blocks if belongs(b)]
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in order, joined by an empty line; empty if there is none."""
-    found = blocks(html) if html else []
-    if not found:
+    page = read_page(html) if html else None
+    if not page or not page.blocks:
         return ""
-    scores = path_scores(found)
+    scores = path_scores(page.blocks)
     least = THRESHOLD * max(scores.values())
-    content = [b for b in found if scores[b.path] >= least and 2 * b.link_chars <= len(b.text)]
-    if not content:
-        return ""
-    # The innermost element with all content blocks also holds the article's short blocks.
-    shared = set(content[0].holders).intersection(*(b.holders for b in content))
-    sections = {b.holders[-1] for b in found if b.holders and b.path.rpartition("/")[2] in HEADINGS | {"p"}}
-    home = max(shared - sections, default=None)
-    if home is None:
-        return "\n\n".join(b.text for b in content)
-    return "\n\n".join(b.text for b in found if home in b.holders and (2 * b.link_chars <= len(b.text) or b in content))
+    content = [b for b in page.blocks if scores[b.path] >= least and 2 * b.link_chars <= len(b.text)]
+    marked = [b for b in content if page.in_article[b.holder]]
+    if 2 * sum(len(b.text) for b in marked) >= sum(len(b.text) for b in content):
+        content = marked
+    return "\n\n".join(b.text for b in _beside_content(page, content)) if content else ""
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

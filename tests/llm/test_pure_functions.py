@@ -1,11 +1,13 @@
 """Codec, packing plan, page text and archive records, without Spark."""
 
+import time
 import os
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from playrec.llm import html_text
 from playrec.llm.html_text import main_text
 from playrec.llm.packing import Capacity, plan_packing
 from playrec.llm.token_codec import BLOCK_IDS, decode_segment, encode_segment
@@ -85,6 +87,34 @@ def test_main_text_keeps_every_section():
     assert main_text(page).split("\n\n") == parts
 
 
+def test_paths_decide_where_names_say_nothing(monkeypatch):
+    # A made-up page of nameless elements.
+    body = "This sentence, like the others, is long enough to be read as text."
+    page = f"""<div><ul><li><a href=/>Home</a><li><a href=/n>News</a><li>More</ul></div>
+    <div><h1><a href=/1>Headline</a></h1><p>{body}</p><p>{body} {body}</p><table><tr><td>1<td>2</table></div>
+    <div><span>All rights reserved</span></div>"""
+    assert main_text(page).split("\n\n") == ["Headline", body, f"{body} {body}", "1", "2"]
+    monkeypatch.setattr(html_text, "path_scores", lambda found: {b.path: 1.0 for b in found})
+    assert "All rights reserved" in main_text(page)
+
+
+def test_main_text_keeps_blocks_whole():
+    # A made-up page: unknown elements, a control, linked blocks and a stray quote.
+    body = "This sentence, like the others, is long enough to be read as text."
+    page = f"""<article><header><h1><a href=/1>Headline</a></h1></header><p data-x=it's>{body} An <acronym>HTML</acronym>
+    <x-note>page</x-note><picture><img src=a></picture>.<button>Copy</button></p><p><a href=/2>{body}</a></p>
+    <p>It's {body}</p><ul><li><a href=/3>Next</a><li><a href=/4>Last</a></ul></article>"""
+    assert main_text(page).split("\n\n") == ["Headline", f"{body} An HTML page.", body, f"It's {body}"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", '<a b=">" ', "<button>", "</div ", "<p data=it's>x", "<b title='"])
+def test_broken_pages_take_time_in_proportion(part):
+    # Made-up pages; at the square of their length they would take minutes.
+    start = time.perf_counter()
+    main_text("<p>x</p>" + part * 50_000 + ">")
+    assert time.perf_counter() - start < 30
+
+
 @pytest.mark.parametrize(
     "start",
     [
