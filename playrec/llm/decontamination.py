@@ -121,9 +121,9 @@ def find_leaks(
 
     Returns the two ids, ``windows`` (how many of the item's template windows the document holds),
     ``coverage`` (their share) and ``changed_values`` (numbers, names and units that differ from the
-    item's, in the occurrence that holds most of it). Null texts contain nothing. The template of an item with fewer words than a window, or with
-    hardly any but placeholders, could be part of any text, so such an item must stand in the document word for
-    word. Rows without an id are left out, and equal rows count once.
+    item's, in the occurrence that holds most of it). Null texts contain nothing. The template of an item
+    with fewer words than a window, or with hardly any but placeholders, could be part of any text, so such
+    an item must stand in the document word for word. Rows without an id are left out, and equal rows count once.
     """
     items = _windows(benchmark.where(F.col(f"`{item_col}`").isNotNull()), item_col, item_text_col)
     index = items.select(
@@ -133,10 +133,15 @@ def find_leaks(
         "item_at",
         "hash",
         F.expr(f"slice(tokens, item_at + 1, {WINDOW})").alias("item_values"),
-        F.expr(f"size(filter(slice(template, item_at + 1, {WINDOW}), w -> w >= '\u0004'))").alias("n_plain"),
+        F.expr(f"size(filter(slice(template, item_at + 1, {WINDOW}), w -> w >= '\u0004')) >= {LEAST_WORDS}").alias("telling"),
     )
-    index = durable(index.where(f"n_plain >= {LEAST_WORDS}").drop("n_plain").distinct())
-    sizes = index.groupBy("item").agg(F.count_distinct("item_at").alias("item_windows"))
+    # Windows of hardly any but placeholders are in every text, so only the telling ones are searched.
+    every = durable(index.where("hash is not null").distinct())
+    index = every.where("telling")
+    sizes = every.groupBy("item").agg(
+        F.count_distinct("item_at").alias("item_windows"),
+        F.count_distinct(F.expr("if(telling, item_at, null)")).alias("telling_windows"),
+    ).where("telling_windows > 0")
 
     searched = _windows(docs.where(F.col(f"`{id_col}`").isNotNull()), id_col, text_col)
     placed = searched.select("id", F.posexplode_outer("windows").alias("at", "hash"))
@@ -147,23 +152,22 @@ def find_leaks(
         pairs.groupBy("id", "item")
         .agg(F.count_distinct("item_at").alias("windows"))
         .join(sizes, "item")
-        .withColumn("coverage", F.col("windows") / F.col("item_windows"))
-        .where(f"coverage >= {COVERAGE}")
+        .where(f"windows >= {COVERAGE} * telling_windows")
     )
-    leaks = durable(leaks.select("id", "item", "windows", "item_windows", "coverage"))
+    leaks = durable(leaks.select("id", "item", "item_windows"))
 
-    # Values behind the placeholders, from the documents that hold a question.
+    # All windows and the values behind placeholders, from the documents that may hold a question.
     named = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     holders = named.join(broadcast_if_small(leaks.select("id").distinct()), "id", "left_semi")
     found = _windows(holders, "id", "text").select("id", "tokens", F.posexplode_outer("windows").alias("at", "hash"))
     aligned = (
         found.select("id", "hash", "at", F.expr(f"slice(tokens, at + 1, {WINDOW})").alias("values"))
-        .join(broadcast_if_small(index), "hash")
-        .join(leaks.select("id", "item", "item_windows"), ["id", "item"])
+        .join(broadcast_if_small(every.select("hash").distinct()), "hash", "left_semi")
+        .join(leaks.join(every, "item"), ["id", "hash"])
         # Null stands for all places together, which is how a question with inserted words is read.
-        .withColumn("shift", F.explode(F.expr("array(at - item_at, null)")))
+        .withColumn("shift", F.explode(F.expr("if(telling, array(at - item_at, null), array(at - item_at))")))
         .withColumn("pairs", F.expr("filter(arrays_zip(item_values, values), p -> p.item_values < '\u0004')"))
-        .select("id", "item", "item_windows", "shift", "item_at", F.explode_outer("pairs").alias("pair"))
+        .select("id", "item", "item_windows", "shift", "item_at", "telling", F.explode_outer("pairs").alias("pair"))
     )
     occurrences = (
         aligned.groupBy("id", "item", "item_windows", "shift", "pair.item_values")
@@ -171,25 +175,27 @@ def find_leaks(
             F.count_distinct("pair.values").alias("n"),
             F.max(F.expr("pair.values = pair.item_values")).alias("same"),
             F.collect_set("item_at").alias("places"),
+            F.max("telling").alias("telling"),
         )
         .groupBy("id", "item", "item_windows", "shift")
         .agg(
             F.avg(F.expr("if(item_values is null, null, cast(n = 1 as double))")).alias("consistent"),
             F.sum(F.expr("if(same, 0L, if(item_values is null, 0L, 1L))")).alias("changed"),
             F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+            F.max("telling").alias("telling"),
         )
-        .where(f"coalesce(consistent, 1) >= {CONSISTENCY}")
+        .where(f"telling and coalesce(consistent, 1) >= {CONSISTENCY}")
     )
     values = (
         occurrences.groupBy("id", "item", "item_windows")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("bigint").alias("windows"),
             F.min(F.struct(-F.size("places"), "changed")).getField("changed").alias("changed_values"),
         )
-        .where(f"held >= {COVERAGE} * item_windows")
-        .select("id", "item", "changed_values")
+        .withColumn("coverage", F.col("windows") / F.col("item_windows"))
+        .where(f"coverage >= {COVERAGE}")
     )
-    changed = leaks.join(values, ["id", "item"]).select("id", "item", "windows", "coverage", "changed_values")
+    changed = values.select("id", "item", "windows", "coverage", "changed_values")
     rest = items.join(sizes, items["id"] == sizes["item"], "left_anti")
     whole = _whole_items(searched, rest).select(
         "id", "item", F.col("windows").cast("bigint"), F.lit(1.0).alias("coverage"), F.lit(0).cast("bigint").alias("changed_values")

@@ -79,6 +79,20 @@ def test_leaks_beside_a_variant_of_the_question(spark):
     assert found.count() == 3
 
 
+def test_a_shared_opening_is_no_leak(spark):
+    item = "Please work out the sum of 17 25 31 48 52 66 79 83 14 29 35 41 58"
+    rows = [
+        (1, "Please work out the sum of 3 4 apples and then go home before lunch. Then 1 2 3 4 5 6 7 8 9 10 11 12."),
+        (2, f"Now: {item}."),
+        (3, item.replace("48", "49")),
+    ]
+    found = find_leaks(
+        spark.createDataFrame(rows, "doc_id bigint, text string"),
+        spark.createDataFrame([(10, item)], "item_id bigint, text string"),
+    )
+    assert {(r["doc_id"], r["coverage"], r["changed_values"]) for r in found.collect()} == {(2, 1.0, 0), (3, 1.0, 1)}
+
+
 def test_leaks_of_short_questions_and_sums(spark):
     total = "What is 17 + 25 + 31 + 48 + 52 + 66 + 79 + 83?"
     rows = [(1, f"Well. Who wrote Hamlet? {total}"), (2, "Who wrote it? " + total.replace("48", "49")), (3, None), (4, "Who")]
