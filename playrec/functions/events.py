@@ -55,8 +55,8 @@ def number_or_null(text: Column) -> Column:
 
 
 def epoch_ms_or_null(text: Column) -> Column:
-    """Epoch milliseconds from ``text`` when it is '-'? digits that fit a bigint."""
-    return F.when(text.rlike(EPOCH_MS_TEXT), text.try_cast("bigint"))
+    """Epoch milliseconds from ``text`` of '-'? digits, as a decimal: far-off times exceed a bigint."""
+    return F.when(text.rlike(EPOCH_MS_TEXT), text.try_cast("decimal(30,0)"))
 
 
 def floor_epoch_ms(ts: Column) -> Column:

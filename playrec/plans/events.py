@@ -141,8 +141,7 @@ def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per write day: valid user clicks, those over an hour late, and the largest lag."""
     docs = _user_docs(spark, data_dir)
     ms = epoch_ms_or_null(F.col("event_time"))
-    # As decimals, because the microseconds of a far-off event time exceed a bigint.
-    lag_us = F.unix_micros("timestamp").cast("decimal(20,0)") - ms.cast("decimal(20,0)") * 1000
+    lag_us = F.unix_micros("timestamp").cast("decimal(20,0)") - ms * 1000
     return (
         docs.select(F.to_date("timestamp").alias("day"), lag_us.alias("lag_us"))
         .groupBy("day")

@@ -11,7 +11,7 @@ from playrec.operators import evaluation as ev
 from playrec.operators import aliases, factors, listening
 from playrec.operators.similarity import nearest_by_cosine
 from playrec.plans import inputs
-from playrec.plans.evaluation import SEED, holdout
+from playrec.plans.evaluation import SEED, Holdout, holdout
 from playrec.session import work_path
 
 # The tuning grid: rank varies slowest and alpha fastest.
@@ -139,7 +139,44 @@ def als_vs_popularity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight implicit settings ranked by sampled holdout AUC on one split and sample."""
+    return _ranked_settings(spark, holdout(spark, data_dir))
+
+
+def tune_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five named artists for every listener, by the best of eight settings trained again on all plays.
+
+    The ranking of the settings and the final factors are saved in the work folder.
+    """
     h = holdout(spark, data_dir)
+    ranking = inputs.stage(_ranked_settings(spark, h), spark, "setting_ranking")
+    best = ranking.where("position = 1").first()
+    model = factors.train_factors(
+        spark, h.split, rank=best["rank"], reg_param=best["reg_param"], alpha=best["alpha"]
+    )
+    _saved_factors(spark, model, "tuned_factors")
+    names = listening.latest_names(inputs.catalog(spark, data_dir)).select("item_id", "name")
+    return factors.top_k(model, 5).join(names, "item_id", "left").select(
+        "user_id", "position", "item_id", "name", "score", F.lit(best["grid_index"]).alias("grid_index")
+    )
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested listener's five artists, with the three played artists that speak most for each."""
+    model, canon = _all_plays_model(spark, data_dir)
+    saved = _saved_factors(spark, model, "implicit_factors")
+    users = listening.requested_users(inputs.requests(spark, data_dir))
+    recs = inputs.stage(factors.top_k(model, 5, users), spark, "recommendations")
+    reasons = factors.explain(recs, canon, saved.where("side = 'item'").select("id", "features"))
+    names = listening.latest_names(inputs.catalog(spark, data_dir)).select("item_id", "name")
+    reason_names = names.select(F.col("item_id").alias("reason_item_id"), F.col("name").alias("reason_name"))
+    named = recs.join(reasons, ["user_id", "position"]).join(names, "item_id", "left")
+    return named.join(reason_names, "reason_item_id", "left").select(
+        "user_id", "position", "item_id", "name", "score", "reason", "reason_item_id", "reason_name", "contribution"
+    )
+
+
+def _ranked_settings(spark: SparkSession, h: Holdout) -> DataFrame:
+    """Train every setting of the grid on the training rows and rank them on one sample of pairs."""
     train = h.train.select("user_id", "item_id", "rating").persist()
     pairs = h.pairs().persist()
     rows = []

@@ -443,7 +443,7 @@ LATE_CLICK_REPORT = _with(_USER_MESSAGES) + """,
 lagged AS (
   SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
     CASE WHEN regexp_full_match(event_time, '-?[0-9]+')
-      THEN epoch_us("timestamp") - TRY_CAST(event_time AS BIGINT) * 1000 END AS lag_us
+      THEN epoch_us("timestamp") - TRY_CAST(event_time AS HUGEINT) * 1000 END AS lag_us
   FROM user_docs
 )
 SELECT day, count(*) AS messages, count(*) FILTER (WHERE lag_us > 3600000000) AS late,
