@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrec.functions.events import epoch_ms_or_null
+from playrec.functions.events import EPOCH_MS_TEXT
 from playrec.operators import events
 from playrec.operators.listening import approx_distinct
 from playrec.session import configure, work_path
@@ -140,7 +140,8 @@ def approx_daily_active_uids(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per write day: valid user clicks, those over an hour late, and the largest lag."""
     docs = _user_docs(spark, data_dir)
-    ms = epoch_ms_or_null(F.col("event_time"))
+    # As decimals, because far-off event times exceed a bigint.
+    ms = F.when(F.col("event_time").rlike(EPOCH_MS_TEXT), F.col("event_time").try_cast("decimal(30,0)"))
     lag_us = F.unix_micros("timestamp").cast("decimal(20,0)") - ms * 1000
     return (
         docs.select(F.to_date("timestamp").alias("day"), lag_us.alias("lag_us"))
