@@ -10,13 +10,15 @@ documents need comparing at all. The join works through ever smaller regions of
 2. **One-shingle pivots.** The set ``{s}`` is a point of the space, and only documents that
    hold ``s`` are nearer to it than distance 1. Whole documents would be useless as pivots
    here, as unrelated texts all lie at distance 1 from them. Each document belongs to the
-   region of its rarest shingle and is repeated in the regions of the next ones, as many as it
-   may miss in a partner, so two linked documents always meet in a region.
+   region of the first of its shingles, in an order that puts rare ones first, and is repeated
+   in the regions of the next ones, as many as it may miss in a partner, so two linked documents
+   always meet in a region.
 3. **Voronoi regions of documents.** Regions that overlap form a family. Inside it, real
-   documents serve as pivots: each document joins its nearest pivot's region, and also those
-   of pivots at most twice the link distance further away. By the triangle inequality linked
-   documents again share a region. Regions are split again until they are small or no longer
-   shrink, then compared exactly, leaving out pairs that earlier links already connect.
+   documents far from each other serve as pivots: each document joins its nearest pivot's region,
+   and also those of pivots at most twice the link distance further away. Documents far from all
+   pivots form one more region. By the triangle inequality linked documents again share a region.
+   Regions are split again until they are small or splitting saves nothing, then compared exactly,
+   leaving out pairs that earlier links already connect.
 
 Documents with equal shingle sets travel as one. A family too large for one task is cut into
 blocks, and each pair of blocks is a region of its own.
@@ -34,13 +36,15 @@ from pyspark.sql import functions as F
 
 from playrec.llm.common import broadcast_if_small, components, durable, words
 
-#: Shingle hashes gathered in a task before they are sent on.
-BATCH_HASHES = 1 << 22
+#: The leading part of hash space, as a multiple of the share of shingles that a partner may lack.
+LEAD = 4
 #: Shingles of a family that one task compares; larger families are cut into blocks.
 BLOCK_SHINGLES = 1 << 22
 #: A region of at most so many documents is compared directly.
 SMALL_REGION = 256
 PIVOTS = 8
+#: Documents further than this from every pivot form a region of their own, with new pivots.
+FAR = 0.5
 WORD_CACHE = 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -83,79 +87,24 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None]
         yield from zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
 
 
-def _count_rows(size: int, slices: int, buckets: int):
-    """Pack each task's shingle hashes by bucket of hash space, for counting over all tasks.
-
-    Bucket -1 lists the documents and their set sizes.
-    """
-
-    def packed(ids: list[int], sets: list[np.ndarray], sizes: list[int]) -> Iterator[tuple]:
-        yield -1, np.array(ids, np.int64), np.array(sizes, np.uint32), np.empty(0), np.empty(0)
-        owner = np.repeat(np.arange(len(ids)), [len(s) for s in sets])
-        hashes = np.concatenate(sets)
-        order = np.argsort(hashes, kind="stable")
-        hashes, owner = hashes[order], owner[order]
-        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
-        repeats = np.diff(np.r_[first, len(hashes)]) > 1
-        # A shingle that this task has seen twice needs no owner: nobody is alone with it.
-        shared, first = hashes[first[repeats]], first[~repeats]
-        hashes, owner = hashes[first], owner[first]
-        home = (hashes % np.uint64(buckets)).astype(np.int64)
-        order = np.lexsort((owner, home))
-        hashes, owner, home = (hashes // np.uint64(buckets)).astype(np.uint32)[order], owner[order], home[order]
-        shared_home = (shared % np.uint64(buckets)).astype(np.int64)
-        shared = (shared // np.uint64(buckets)).astype(np.uint32)
-        cuts = np.searchsorted(home, np.arange(buckets + 1))
-        for bucket in range(buckets):
-            part = slice(cuts[bucket], cuts[bucket + 1])
-            owners, counts = np.unique(owner[part], return_counts=True)
-            twice = shared[shared_home == bucket]
-            if len(owners) or len(twice):
-                yield bucket, np.array(ids, np.int64)[owners], counts.astype(np.uint32), hashes[part], twice
+def _samples(size: int, slices: int):
+    """Every document's set size and those of its shingles that lie in one slice of hash space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets, sizes, held = [], [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            rows = list(packed(ids, sets, sizes))
-            arrays = [pa.array([r[0] for r in rows], pa.int32())]
-            arrays += [pa.array([r[k].tobytes() for r in rows], pa.binary()) for k in range(1, 5)]
-            return pa.RecordBatch.from_arrays(arrays, ["bucket", "ids", "sizes", "hashes", "shared"])
-
-        for doc, text in _texts(batches):
-            found = shingles(text.as_py(), size)
-            ids.append(doc)
-            sizes.append(len(found))
-            sets.append(found[found % np.uint64(slices) == 0] // np.uint64(slices))
-            held += len(sets[-1])
-            if held >= BATCH_HASHES:
-                yield flush()
-                ids, sets, sizes, held = [], [], [], 0
-        if ids:
-            yield flush()
+        for batch in batches:
+            sizes, kept = [], []
+            for _, text in _texts([batch]):
+                found = shingles(text.as_py(), size)
+                sizes.append(len(found))
+                kept.append(found[found % np.uint64(slices) == 0].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "sample"],
+            )
 
     return run
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _lonely(table: pa.Table) -> pa.Table:
-    """Per document, how many of a bucket's shingles only it has."""
-    hashes, twice = _joined(table["hashes"], np.uint32), _joined(table["shared"], np.uint32)
-    owner = np.repeat(_joined(table["ids"], np.int64), _joined(table["sizes"], np.uint32))
-    _, place, counts = np.unique(np.r_[hashes, twice, twice], return_inverse=True, return_counts=True)
-    ids, alone = np.unique(owner[counts[place[: len(hashes)]] == 1], return_counts=True)
-    return pa.table({"id": ids, "alone": alone.astype(np.int64)})
-
-
-def _set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, sizes = (_joined(batch.column(k), t) for k, t in ((0, np.int64), (1, np.uint32)))
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes.astype(np.int64))], ["id", "n_shingles"])
-
-
 def _full_sets(size: int):
     """Every document's shingle set and its digest; a task sends each distinct set once."""
 
@@ -218,26 +167,38 @@ class _Region:
                     self.links.append((pivot, other))
                     self.group[self.group == self.group[other]] = self.group[pivot]
 
+    def pivots(self, members: np.ndarray, flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Distances of the members to pivots, each of which is the member furthest from those before."""
+        distance = np.ones((PIVOTS, len(members)))
+        pivot = 0
+        for k in range(PIVOTS):
+            shared = self.common(members[pivot], flat, starts)
+            distance[k] = 1 - shared / (self.sizes[members] + self.sizes[members[pivot]] - shared)
+            pivot = distance[: k + 1].min(0).argmax()
+        return distance
+
     def join(self) -> list[tuple[int, int]]:
-        """Links that connect exactly the documents that similarity connects."""
+        """Links that connect exactly the documents that similarity connects.
+
+        Distances of two linked documents to any pivot differ by the link distance at most. So both
+        lie in the region of the pivot nearest to one of them, widened by twice that distance, or,
+        if one is far from all pivots, both lie in the region of those that are nearly as far.
+        """
         regions = [np.argsort(self.sizes, kind="stable")]
-        reach = 2 * (1 - self.percent / 100) + 1e-9
+        reach = 1 - self.percent / 100 + 1e-9
         while regions:
             members = regions.pop()
             if len(members) <= SMALL_REGION:
                 self.compare(members)
                 continue
-            flat, starts = self.part(members)
-            pivots = members[np.linspace(0, len(members) - 1, PIVOTS).astype(int)]
-            distance = np.empty((PIVOTS, len(members)))
-            for k, pivot in enumerate(pivots):
-                shared = self.common(pivot, flat, starts)
-                distance[k] = 1 - shared / (self.sizes[members] + self.sizes[pivot] - shared)
-            nearest = distance.argmin(0)
-            near = distance <= distance.min(0) + reach
-            # At equal distance from all pivots a document has no side; one region must hold it.
-            parts = [members[near[k]] for k in range(PIVOTS) if (nearest == k).any()]
-            if sum(map(len, parts)) > 2 * len(members) or max(map(len, parts)) > 0.8 * len(members):
+            distance = self.pivots(members, *self.part(members))
+            nearest, least = distance.argmin(0), distance.min(0)
+            held = least <= FAR
+            used = np.unique(nearest[held])
+            parts = [members[held & (distance[k] <= least + 2 * reach)] for k in used]
+            parts.append(members[least > FAR - reach])
+            # Where nearly all are near each other, splitting saves no comparisons.
+            if sum(len(part) ** 2 for part in parts) > 0.9 * len(members) ** 2:
                 self.compare(members)
             else:
                 regions += parts
@@ -255,16 +216,31 @@ def _region_links(percent: int):
 
 
 def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """Groups of documents whose one-shingle regions overlap: ``id``, ``component``."""
-    held = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    """Groups of documents whose one-shingle regions overlap: ``id``, ``component``.
+
+    Shingles have one order for all documents: those of a leading part of hash space first, in it the
+    rarest first. Two linked documents share the first of their common shingles in that order, and
+    either has at most as many before it as it may miss. So a document with enough shingles in the
+    leading part never needs its others, which are then neither sent nor counted.
+    """
+    leading = f"pmod(shingle, 100) < {LEAD * (100 - percent)}"
+    held = (
+        sets.withColumn("may_miss", F.expr(f"size(shingles) * {100 - percent} div 100"))
+        .withColumn("lead", F.expr(f"filter(shingles, shingle -> {leading})"))
+        .withColumn("whole", F.expr("size(lead) <= may_miss"))
+        .withColumn("sent", F.expr("if(whole, shingles, lead)"))
+        .select("id", "may_miss", "whole", F.size("sent").alias("n"), F.explode("sent").alias("shingle"))
+    )
     common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    may_miss = F.expr(f"n * {100 - percent} div 100")
-    # The rarest shingles come first; those without a second document lead the order.
+    # Shingles without a second document come before the others of their part and need no region.
+    needed = F.expr("may_miss + 1 - (n - size(found))")
+    in_lead = F.expr("if(whole, size(filter(found, f -> not f.later)), 0)")
     rarest = (
         held.join(common, "shingle")
-        .groupBy("id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("found"))
-        .withColumn("take", F.greatest(may_miss + 1 - (F.col("n") - F.size("found")), F.lit(0)))
+        .withColumn("later", F.expr(f"not ({leading})"))
+        .groupBy("id", "may_miss", "whole", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("later", "documents", "shingle"))).alias("found"))
+        .withColumn("take", F.greatest(needed, in_lead, F.lit(0)))
         .select("id", F.explode(F.expr("slice(found, 1, cast(take as int))")).alias("found"))
         .select("id", F.col("found.shingle").alias("shingle"))
     )
@@ -288,22 +264,21 @@ def link_documents(
     named = named.where(F.col("id").isNotNull())
     # The counted slice of hash space must exceed the share a document may miss.
     slices = max(1, 100 * 10 // (16 * max(1, 100 - percent)))
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = durable(
-        named.mapInArrow(
-            _count_rows(size, slices, buckets),
-            "bucket int, ids binary, sizes binary, hashes binary, shared binary",
-        )
+    counted = durable(
+        named.mapInArrow(_samples(size, slices), "id bigint, n_shingles bigint, sample array<bigint>")
     )
-    sizes = packed.where("bucket < 0").select("ids", "sizes").mapInArrow(_set_sizes, "id bigint, n_shingles bigint")
-    sizes = sizes.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
-    alone = packed.where("bucket >= 0").groupBy("bucket").applyInArrow(_lonely, "id bigint, alone bigint")
-    alone = alone.groupBy("id").agg(F.sum("alone").alias("alone"))
-    met = durable(
-        sizes.join(alone, "id", "left")
-        .where(f"n_shingles > 0 and 100 * (n_shingles - coalesce(alone, 0)) >= {percent} * n_shingles")
-        .select("id")
+    sizes = counted.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("texts"))
+    alone = (
+        counted.select("id", F.explode("sample").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("holders"))
+        .where("holders = 1")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("alone"))
     )
+    # The texts of a repeated id may differ, so its shingles cannot be set against one size.
+    partnered = f"texts > 1 or 100 * (n_shingles - coalesce(alone, 0)) >= {percent} * n_shingles"
+    met = durable(sizes.join(alone, "id", "left").where("n_shingles > 0").where(partnered).select("id"))
     sets = durable(
         named.join(broadcast_if_small(met), "id", "left_semi").mapInArrow(
             _full_sets(size), "id bigint, digest binary, shingles array<bigint>"
@@ -332,6 +307,6 @@ def link_documents(
     )
     links = regions.groupBy("component", "x", "y").applyInArrow(_region_links(percent), "a bigint, b bigint")
     found = components(links.union(copies.select(F.col("id").alias("a"), "b")))
-    return sizes.join(found, "id", "left").select(
+    return sizes.drop("texts").join(found, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
