@@ -154,20 +154,25 @@ def same_name_key(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), UNICODE_SPACE, " "))
 
 
-def suggest_aliases(names: DataFrame, mapping: DataFrame, totals: DataFrame) -> DataFrame:
-    """Ids that share a name with a more played id, as ``alias_id, canonical_id, name, alias_plays, canonical_plays``.
-
-    ``names`` has one ``name`` per ``item_id``; ids that ``mapping`` already lists as aliases stay out. The most played id of a name is the
-    canonical one (ties: the smaller). Names without any visible character are ignored.
-    """
+def _keyed_names(names: DataFrame, mapping: DataFrame, totals: DataFrame) -> DataFrame:
+    """``key, item_id, name, plays`` of the ids that are no aliases yet; blank names stay out."""
     known = mapping.select(F.col("alias_id").alias("item_id"))
-    played = (
+    return (
         names.join(known, "item_id", "left_anti")
         .withColumn("key", same_name_key(F.col("name")))
         .where("key <> ''")
         .join(totals.select("item_id", "total_plays"), "item_id", "left")
         .select("key", "item_id", "name", F.coalesce("total_plays", F.lit(0.0)).alias("plays"))
     )
+
+
+def suggest_aliases(names: DataFrame, mapping: DataFrame, totals: DataFrame) -> DataFrame:
+    """Ids that share a name with a more played id, as ``alias_id, canonical_id, name, alias_plays, canonical_plays``.
+
+    ``names`` has one ``name`` per ``item_id``; ids that ``mapping`` already lists as aliases stay out. The most played id of a name is the
+    canonical one (ties: the smaller). Names without any visible character are ignored.
+    """
+    played = _keyed_names(names, mapping, totals)
     # The greatest of (plays, -id) is the most played id, and among equals the smallest.
     best = F.max(F.struct("plays", (-F.col("item_id").cast("bigint")).alias("minus_id"))).alias("best")
     chosen = played.groupBy("key").agg(best, F.count(F.lit(1)).alias("ids")).where("ids > 1")
@@ -182,3 +187,60 @@ def suggest_aliases(names: DataFrame, mapping: DataFrame, totals: DataFrame) ->
             F.col("best.plays").alias("canonical_plays"),
         )
     )
+
+
+def misspelt_names(names: DataFrame, mapping: DataFrame, totals: DataFrame, least_length: int = 4) -> DataFrame:
+    """Pairs of ids whose names are one typing error apart, the less played one as ``alias_id``.
+
+    An error is one character inserted, removed or replaced, or two neighbours swapped, in names as
+    ``same_name_key`` compares them. Of several ids with one such name the most played stands for all
+    (ties: the smaller id). Names shorter than ``least_length`` are left out.
+
+    Two such names become equal when at most one character is removed from each. So names meet by
+    equi-join on what is left of them, and only those are compared. A remainder is shared by few
+    names: they are distinct and differ from it in one character.
+    """
+    best = F.max(F.struct("plays", (-F.col("item_id").cast("bigint")).alias("minus_id"), "name")).alias("best")
+    chosen = (
+        _keyed_names(names, mapping, totals)
+        .where(F.char_length("key") >= least_length)
+        .groupBy("key")
+        .agg(best)
+        .select("key", (-F.col("best.minus_id")).cast("int").alias("id"), "best.name", "best.plays")
+    )
+    rest = F.expr(
+        "transform(sequence(0, char_length(key)), at -> xxhash64(if(at = 0, key, overlay(key placing '' from at for 1))))"
+    )
+    cut = chosen.select("id", "key", F.posexplode(rest).alias("at", "rest"))
+    first = cut.select("rest", *[F.col(c).alias(f"a_{c}") for c in ("id", "key", "at")])
+    second = cut.select("rest", *[F.col(c).alias(f"b_{c}") for c in ("id", "key", "at")])
+    swapped = F.expr(
+        "concat(left(a_key, least(a_at, b_at) - 1), substring(a_key, least(a_at, b_at) + 1, 1),"
+        " substring(a_key, least(a_at, b_at), 1), substring(a_key, least(a_at, b_at) + 2))"
+    )
+    one_edit = F.levenshtein("a_key", "b_key", 1) >= 0
+    near = (
+        first.join(second, "rest")
+        .where("a_id < b_id")
+        .where(one_edit | (F.expr("a_at > 0 and b_at > 0") & (swapped == F.col("b_key"))))
+        .select("a_id", "b_id")
+        .distinct()
+    )
+    a = chosen.select(F.col("id").alias("a_id"), F.struct("plays", "id", "name").alias("a"))
+    b = chosen.select(F.col("id").alias("b_id"), F.struct("plays", "id", "name").alias("b"))
+    # Of equally played ids the smaller leads, and that is always a.
+    return (
+        near.join(a, "a_id")
+        .join(b, "b_id")
+        .select(
+            F.expr("if(b.plays > a.plays, a, b)").alias("alias"), F.expr("if(b.plays > a.plays, b, a)").alias("canonical")
+        )
+        .select(
+            F.col("alias.id").alias("alias_id"),
+            F.col("canonical.id").alias("canonical_id"),
+            F.col("alias.name").alias("alias_name"),
+            F.col("canonical.name").alias("canonical_name"),
+            F.col("alias.plays").alias("alias_plays"),
+            F.col("canonical.plays").alias("canonical_plays"),
+        )
+    )

@@ -188,3 +188,50 @@ def approx_total_quantiles(
     q = totals.agg(F.percentile_approx("total", list(probs), accuracy).alias("q"))
     names = ["p" + str(round(p * 100)) for p in probs]
     return q.select(*[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+
+
+def heard_together(heard: DataFrame, names: DataFrame, percent: int = 1) -> DataFrame:
+    """Ordered pairs of items that at least ``percent`` of all listeners, and at least 2, both heard.
+
+    ``heard`` has distinct ``user_id, item_id`` and is read several times, so it should be stored.
+    An item that too few listeners heard is in no such pair and leaves before pairs are formed. The
+    items left number at most ``100 / percent`` times the mean of items per listener, which bounds
+    the pairs of even the busiest listener. Pairs are summed in each task before they are shuffled.
+    """
+    users = heard.select("user_id").distinct().count()
+    least = max(2, -(-users * percent // 100))
+    counts = heard.groupBy("item_id").agg(F.count(F.lit(1)).alias("listeners")).where(F.col("listeners") >= least)
+    common = heard.join(counts.select("item_id"), "item_id")
+    shared = (
+        common.select("user_id", F.col("item_id").alias("low"))
+        .join(common.select("user_id", F.col("item_id").alias("high")), "user_id")
+        .where("low < high")
+        .groupBy("low", "high")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= least)
+    )
+    both_ways = F.array(
+        F.struct(F.col("low").alias("item_id"), F.col("high").alias("other_item_id")),
+        F.struct(F.col("high").alias("item_id"), F.col("low").alias("other_item_id")),
+    )
+    named = counts.join(names.select("item_id", "name"), "item_id", "left")
+    other = named.select(
+        F.col("item_id").alias("other_item_id"), F.col("name").alias("other_name"), F.col("listeners").alias("others")
+    )
+    return (
+        shared.select(F.explode(both_ways).alias("pair"), "shared")
+        .select("pair.*", "shared")
+        .join(named, "item_id")
+        .join(other, "other_item_id")
+        .select(
+            "item_id",
+            "other_item_id",
+            "name",
+            "other_name",
+            "listeners",
+            "shared",
+            (F.col("shared") / F.col("listeners")).alias("confidence"),
+            # Written so that swapping the two items gives the same bits.
+            (F.col("shared") * F.lit(float(users)) / (F.col("listeners") * F.col("others"))).alias("lift"),
+        )
+    )

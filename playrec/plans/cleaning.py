@@ -73,3 +73,10 @@ def latest_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, work_path(spark, "artist_names"), ["item_id"], "line_no")
     table.merge(listening.latest_names(inputs.catalog(spark, data_dir)).select("item_id", "name", "line_no"))
     return table.read("item_id int, name string, line_no bigint").select("item_id", "name", "line_no")
+
+
+def misspelt_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose names are one typing error apart, for an editor of the alias list."""
+    names = listening.latest_names(inputs.catalog(spark, data_dir))
+    totals = listening.artist_play_totals(inputs.canonical_plays(spark, data_dir))
+    return alias_ops.misspelt_names(names, inputs.alias_map(spark, data_dir), totals)

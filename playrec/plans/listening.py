@@ -74,3 +74,10 @@ def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_user_play_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 99th percentile of per-listener total plays."""
     return listening.approx_total_quantiles(inputs.canonical_plays(spark, data_dir))
+
+
+def artists_heard_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of artists that at least 1% of all listeners share, with confidence and lift."""
+    heard = inputs.canonical_plays(spark, data_dir).select("user_id", "item_id").distinct()
+    names = listening.latest_names(inputs.catalog(spark, data_dir))
+    return listening.heard_together(inputs.stage(heard, spark, "heard"), names)

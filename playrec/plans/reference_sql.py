@@ -213,6 +213,51 @@ SELECT item_id AS alias_id, best AS canonical_id, name, plays AS alias_plays, be
 FROM ranked WHERE item_id <> best
 """
 
+# damerau_levenshtein counts bytes. One error changes at most eight, which narrows the pairs down before
+# characters are compared: k is the number of equal characters that both names begin with.
+MISSPELT_ARTIST_NAMES = _with(_PLAYS, _ALIASES, _CATALOG) + f""",
+totals AS (SELECT item_id, sum(rating) AS plays FROM canon GROUP BY item_id),
+named AS (
+  SELECT item_id, name, trim(regexp_replace(lower(name), '{_WHITE_SPACE}', ' ', 'g')) AS key, coalesce(plays, 0) AS plays
+  FROM (SELECT item_id, arg_max(name, line_no) AS name FROM catalog GROUP BY item_id) LEFT JOIN totals USING (item_id)
+  WHERE item_id NOT IN (SELECT alias_id FROM alias_map)
+),
+chosen AS (
+  SELECT * FROM named WHERE length(key) >= 4
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY plays DESC, item_id) = 1
+),
+close AS (
+  SELECT a, b, len(list_filter(range(1, length(a.key) + 1), lambda i: left(a.key, i) = left(b.key, i))) AS k
+  FROM chosen a JOIN chosen b
+    ON (a.plays < b.plays OR (a.plays = b.plays AND a.item_id > b.item_id))
+    AND abs(length(a.key) - length(b.key)) <= 1 AND damerau_levenshtein(a.key, b.key) <= 8
+)
+SELECT a.item_id AS alias_id, b.item_id AS canonical_id, a.name AS alias_name, b.name AS canonical_name,
+  a.plays AS alias_plays, b.plays AS canonical_plays
+FROM close
+WHERE substring(a.key, k + 2) = substring(b.key, k + 2)
+  OR substring(a.key, k + 1) = substring(b.key, k + 2)
+  OR substring(a.key, k + 2) = substring(b.key, k + 1)
+  OR (substring(a.key, k + 1, 1) = substring(b.key, k + 2, 1) AND substring(a.key, k + 2, 1) = substring(b.key, k + 1, 1)
+      AND substring(a.key, k + 3) = substring(b.key, k + 3))
+"""
+
+ARTISTS_HEARD_TOGETHER = _with(_PLAYS, _ALIASES, _CATALOG) + """,
+heard AS (SELECT DISTINCT user_id, item_id FROM canon),
+counts AS (SELECT item_id, count(*) AS listeners FROM heard GROUP BY item_id),
+latest AS (SELECT item_id, arg_max(name, line_no) AS name FROM catalog GROUP BY item_id),
+users AS (SELECT count(DISTINCT user_id) AS n FROM heard),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS shared
+  FROM heard a JOIN heard b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+)
+SELECT p.item_id, other_item_id, l.name, o.name AS other_name, c.listeners, shared,
+  shared / c.listeners AS confidence, shared * n / (c.listeners * d.listeners) AS lift
+FROM pairs p JOIN users ON shared >= 2 AND 100 * shared >= n
+  JOIN counts c ON c.item_id = p.item_id JOIN counts d ON d.item_id = other_item_id
+  LEFT JOIN latest l ON l.item_id = p.item_id LEFT JOIN latest o ON o.item_id = other_item_id
+"""
+
 ARTIST_LISTENER_COUNTS = _with(_PLAYS, _ALIASES) + """
 SELECT item_id, count(DISTINCT user_id) AS listeners, count(*) AS lines, sum(rating) AS total_plays
 FROM canon GROUP BY item_id

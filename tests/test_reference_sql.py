@@ -55,6 +55,8 @@ CASES = {
     "click_sessions": (events.click_sessions, ref.CLICK_SESSIONS),
     "export_restore_collections": (events.export_restore_collections, ref.RUN_CLICK_INGESTION),
     "suggest_artist_aliases": (recommend.suggest_artist_aliases, ref.SUGGEST_ARTIST_ALIASES),
+    "misspelt_artist_names": (cleaning.misspelt_artist_names, ref.MISSPELT_ARTIST_NAMES),
+    "artists_heard_together": (listening.artists_heard_together, ref.ARTISTS_HEARD_TOGETHER),
     "outbox_round_trip": (events.outbox_round_trip, ref.OUTBOX_ROUND_TRIP),
 }
 
