@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playrec.session import work_path
 from playrec.sources.tables import spread, table_or_empty
 
 ENVELOPE_SCHEMA = (
@@ -64,8 +65,8 @@ def append_to_topic_log(
 
     Each message goes to partition ``xxhash64(event_id) mod partitions`` (its value's
     hash when there is no ``event_id``) and takes the next offsets of that partition,
-    after any offsets already in the log. Offsets are numbered per topic partition, the
-    log's unit of order. The placements are first written to ``receipt_path`` (every
+    after any offsets already in the log. Many tasks number one partition: none ever holds
+    more of it than one input task wrote. The placements are first written to ``receipt_path`` (every
     message column plus partition, offset and timestamp), so the log append and the
     returned receipts agree even when the log grows later.
     """
@@ -77,9 +78,17 @@ def append_to_topic_log(
         .groupBy("topic", "partition")
         .agg((F.max("offset") + 1).alias("_base"))
     )
-    numbered = placed.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("topic", "partition").orderBy(key)) - 1
-    )
+    # Rows are numbered inside the task that wrote them, after all rows of the tasks before it.
+    # The upper bits of the row id name that task.
+    staged = work_path(spark, "placed_messages")
+    placed.withColumn("_row", F.monotonically_increasing_id()).write.parquet(staged)
+    placed = spark.read.parquet(staged).withColumn("_task", F.shiftright("_row", 33))
+    part = ["topic", "partition", "_task"]
+    earlier = Window.partitionBy("topic", "partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(*part).agg(F.count(F.lit(1)).alias("_rows"))
+    before = before.select(*part, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy("_row")) - 1
+    numbered = placed.withColumn("_within", within).join(before, part).withColumn("_n", F.col("_before") + F.col("_within"))
     receipts = numbered.join(existing, ["topic", "partition"], "left").select(
         *extra,
         "topic",
