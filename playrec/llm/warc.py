@@ -11,6 +11,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SPLIT = re.compile(rb"\r?\n\r?\n")
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _SKIPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.DOTALL | re.IGNORECASE)
 _BREAK = re.compile(
     r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre"
@@ -38,11 +40,11 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _headers(data: bytes) -> tuple[str, dict[str, str]]:
-    """First line and named fields; a line that starts with white space continues the one above."""
+def _headers(data: bytes) -> tuple[str, list[tuple[str, str]]]:
+    """First line and named fields, in order; a line that starts with white space continues the one above."""
     first, *lines = re.sub(r"\r?\n[ \t]+", " ", data.decode("utf-8", "replace")).splitlines() or [""]
     fields = (line.partition(":") for line in lines if ":" in line)
-    return first, {name.strip().lower(): value.strip() for name, _, value in fields}
+    return first, [(name.strip().lower(), value.strip()) for name, _, value in fields]
 
 
 def _cut(data: bytes) -> tuple[bytes, bytes]:
@@ -50,6 +52,51 @@ def _cut(data: bytes) -> tuple[bytes, bytes]:
     return head, rest[0] if rest else b""
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks as one piece; one that is not in chunks, or no longer, stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length
+        at += 2 if body[at : at + 2] == b"\r\n" else body[at : at + 1] == b"\n"
+    # Archives cut long responses off, so the last chunk may be missing.
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _inflated(body: bytes, encoding: str) -> bytes | None:
+    """A compressed body's content, as far as it is whole; None for encodings without a decoder here."""
+    if encoding in ("", "identity"):
+        return body
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return None
+    # Archives often keep the header of a body that they have stored decompressed.
+    for kind in (zlib.MAX_WBITS | 32, *([-zlib.MAX_WBITS] if encoding == "deflate" else [])):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(kind)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            if not parts:
+                continue
+        return b"".join(parts)
+    return body
+
+
+def content(payload: bytes, fields: dict[str, str]) -> bytes:
+    """A response's content without its transfer and content encodings; empty if one is unknown."""
+    body = _unchunked(payload) if "chunked" in fields.get("transfer-encoding", "").lower() else payload
+    for encoding in reversed(fields.get("content-encoding", "").lower().split(",")):
+        body = _inflated(body, encoding.strip())
+        if body is None:
+            return b""
+    return body
+
+
 def plain_text(payload: bytes, content_type: str) -> str:
     """A payload's text, one line per block; markup is removed from HTML only."""
     if content_type and not re.search(r"text|html|xml|json", content_type, re.IGNORECASE):
@@ -68,21 +115,23 @@ def plain_text(payload: bytes, content_type: str) -> str:
 def derive(record: bytes) -> list[tuple]:
     """The metadata and conversion records of one response record; none for other records."""
     head, block = _cut(record)
-    version, fields = _headers(head)
+    version, named = _headers(head)
+    fields = dict(named)
     if not version.startswith("WARC/") or fields.get("warc-type", "").lower() != "response":
         return []
     length = fields.get("content-length", "")
     block = block[: int(length)] if length.isdigit() else block
     http, payload = _cut(block)
-    status, http_fields = _headers(http)
+    status, http_named = _headers(http)
+    http_fields = dict(http_named)
     source, uri = fields.get("warc-record-id", ""), fields.get("warc-target-uri", "")
     payload_digest = fields.get("warc-payload-digest") or digest(payload)
-    notes = {"http-status": (status.split() + ["", ""])[1], "source-block-digest": fields.get("warc-block-digest", "")}
-    notes |= {f"http-{name}": value for name, value in http_fields.items()}
-    text = plain_text(payload, http_fields.get("content-type", ""))
+    notes = [("http-status", (status.split() + ["", ""])[1]), ("source-block-digest", fields.get("warc-block-digest", ""))]
+    notes += [(f"http-{name}", value) for name, value in http_named]
+    text = plain_text(content(payload, http_fields), http_fields.get("content-type", ""))
     made = []
     for kind, content_type, body in (
-        ("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in notes.items() if v)),
+        ("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in notes if v)),
         ("conversion", "text/plain", text),
     ):
         data = body.encode("utf-8", "replace")
@@ -105,6 +154,7 @@ def derive_records(responses: DataFrame, record_col: str = "record") -> DataFram
     """Metadata and conversion records for every response in ``record_col`` (whole WARC records).
 
     ``record`` is the new record as it stands in a WARC file; the other columns repeat its headers.
+    Chunked, gzip and deflate bodies are decoded first; text in another encoding stays empty.
     Null values and records of other types give nothing. Repeated responses give repeated records.
     """
 
