@@ -85,6 +85,22 @@ def test_top_k_laws(spark, planted):
         assert max(others) <= scores[-1] + 1e-5
 
 
+@pytest.mark.parametrize("head", [3, 40, 150])
+def test_top_k_with_more_items_than_a_task_holds(spark, planted, monkeypatch, head):
+    monkeypatch.setattr(factors, "HEAD_ITEMS", head)
+    model = factors.train_factors(spark, planted, blocks=4)
+    users, items = as_dict(model.userFactors), as_dict(model.itemFactors)
+    matrix = np.stack(list(items.values()))
+    got = {}
+    for r in factors.top_k(model, 5).orderBy("user_id", "position").collect():
+        got.setdefault(r["user_id"], []).append(r)
+    assert set(got) == set(users)
+    for u, rows in got.items():
+        assert [r["position"] for r in rows] == [1, 2, 3, 4, 5]
+        assert len({r["item_id"] for r in rows}) == 5
+        assert [r["score"] for r in rows] == pytest.approx(np.sort(matrix @ users[u])[:-6:-1], rel=1e-5, abs=1e-6)
+
+
 def test_requested_users_only(spark, planted):
     model = factors.train_factors(spark, planted, blocks=4)
     users = spark.createDataFrame([(1,), (2,), (2,), (4242,)], "user_id int")
