@@ -60,6 +60,13 @@ def test_refit_is_repeatable(spark, planted):
     assert all(np.array_equal(a[k], b[k]) for k in a)
 
 
+def test_a_model_does_not_hold_on_to_earlier_iterations(spark, planted):
+    model = factors.train_factors(spark, planted, blocks=4)
+    lineage = model.userFactors.rdd.toDebugString().decode()
+    assert "itemFactors-5" in lineage
+    assert "itemFactors-1" not in lineage and "userFactors-2" not in lineage
+
+
 def test_top_k_laws(spark, planted):
     model = factors.train_factors(spark, planted, blocks=4)
     users = as_dict(model.userFactors)
