@@ -226,11 +226,18 @@ chosen AS (
   SELECT * FROM named WHERE length(key) >= 4
   QUALIFY row_number() OVER (PARTITION BY key ORDER BY plays DESC, item_id) = 1
 ),
+rests AS (
+  -- Names one error apart are equal once at most one character is taken from each.
+  SELECT DISTINCT item_id, left(key, i) || substring(key, i + 2) AS rest
+  FROM (SELECT item_id, key, unnest(range(0, length(key) + 1)) AS i FROM chosen)
+),
+met AS (
+  SELECT DISTINCT x.item_id AS x_id, y.item_id AS y_id FROM rests x JOIN rests y USING (rest) WHERE x.item_id <> y.item_id
+),
 close AS (
   SELECT a, b, len(list_filter(range(1, length(a.key) + 1), lambda i: left(a.key, i) = left(b.key, i))) AS k
-  FROM chosen a JOIN chosen b
-    ON (a.plays < b.plays OR (a.plays = b.plays AND a.item_id > b.item_id))
-    AND abs(length(a.key) - length(b.key)) <= 1 AND damerau_levenshtein(a.key, b.key) <= 8
+  FROM met JOIN chosen a ON a.item_id = x_id JOIN chosen b ON b.item_id = y_id
+  WHERE a.plays < b.plays OR (a.plays = b.plays AND a.item_id > b.item_id)
 )
 SELECT a.item_id AS alias_id, b.item_id AS canonical_id, a.name AS alias_name, b.name AS canonical_name,
   a.plays AS alias_plays, b.plays AS canonical_plays

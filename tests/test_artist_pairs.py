@@ -1,7 +1,12 @@
 """Misspelt names and artists heard together, on small made-up tables."""
 
+import threading
+
+import duckdb
+
 from playrec.operators.aliases import misspelt_names
 from playrec.operators.listening import heard_together
+from playrec.plans.reference_sql import MISSPELT_ARTIST_NAMES
 
 NAMES = {
     1: "Sigur Ros", 2: "sigur  rós", 3: "Sigru Ros", 4: "Sigur Rosa", 5: "igur Ros", 6: "Sigur Ros ", 7: "abc", 8: "abd",
@@ -32,3 +37,21 @@ def test_pairs_need_two_listeners_and_the_given_share(spark):
     assert found[1, 3][-1] == found[3, 1][-1]
     assert {(r[0], r[1]) for r in heard_together(heard, names, percent=50).collect()} == {(1, 2), (2, 1)}
     assert heard_together(heard.limit(0), names).count() == 0
+
+
+def test_reference_sql_does_not_compare_all_names():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE play_lines AS SELECT '1 1 5' AS value")
+    con.execute("CREATE TABLE alias_lines AS SELECT 0 AS line_no, '999999\t1' AS value")
+    # Hashes as made-up names, and one of them misspelt.
+    con.execute(
+        "CREATE TABLE artist_lines AS SELECT i AS line_no, i || chr(9) || md5(CAST(i AS VARCHAR)) AS value FROM range(40000) t(i)"
+        " UNION ALL SELECT 50000, '50000' || chr(9) || substr(md5('1'), 2)"
+    )
+    late = threading.Timer(60, con.interrupt)
+    late.start()
+    try:
+        found = con.sql(MISSPELT_ARTIST_NAMES).fetchall()
+    finally:
+        late.cancel()
+    assert [row[:2] for row in found] == [(50000, 1)]
