@@ -89,20 +89,30 @@ def nearest_by_cosine(vectors: DataFrame, k: int = 5, trees: int = TREES, leaf:
     def compare(rows: pa.Table) -> pa.Table:
         ids, points = rows.column("id").to_numpy(), _unit(rows.column("features").combine_chunks())
         most = min(k, len(ids) - 1)
-        found = []
+        others, similarity = np.zeros((len(ids), most), np.int64), np.zeros((len(ids), most))
         for start in range(0, len(ids) if most else 0, BLOCK):
             alike = points[start : start + BLOCK] @ points.T
             row = np.arange(len(alike))
             alike[row, start + row] = -np.inf
-            best = np.argpartition(-alike, most - 1, axis=1)[:, :most]
-            found.append((np.repeat(ids[start : start + BLOCK], most), ids[best].ravel(), alike[row[:, None], best].ravel()))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [ids[:0], ids[:0], np.zeros(0)]
-        return pa.table({"id": columns[0], "other_id": columns[1], "similarity": np.clip(columns[2], -1, 1)})
+            best = np.argpartition(alike, -most, axis=1)[:, -most:]
+            others[start : start + BLOCK], similarity[start : start + BLOCK] = ids[best], alike[row[:, None], best]
+        ends = pa.array(np.arange(len(ids) + 1) * most, pa.int32())
+        return pa.table(
+            {
+                "id": ids,
+                "other_id": pa.ListArray.from_arrays(ends, others.ravel()),
+                "similarity": pa.ListArray.from_arrays(ends, np.clip(similarity.ravel(), -1, 1)),
+            }
+        )
 
     filed = vectors.mapInArrow(file_vectors, "tree bigint, leaf bigint, id bigint, features array<float>")
-    pairs = filed.groupBy("tree", "leaf").applyInArrow(compare, "id bigint, other_id bigint, similarity double")
-    # Several trees find the same pair; the last digits of its similarity may differ.
-    once = pairs.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-    best = F.sort_array(F.collect_list(F.struct("similarity", "other_id")), asc=False)
-    ranked = once.groupBy("id").agg(F.slice(best, 1, k).alias("best")).select("id", F.posexplode("best").alias("at", "b"))
-    return ranked.select("id", (F.col("at") + 1).cast("int").alias("position"), "b.other_id", "b.similarity")
+    near = filed.groupBy("tree", "leaf").applyInArrow(compare, "id bigint, other_id array<bigint>, similarity array<double>")
+    found = F.flatten(F.collect_list(F.arrays_zip("similarity", "other_id")))
+    # Several trees find the same pair; the last digits of its similarity may differ, and the first is the highest.
+    ranked = (
+        near.groupBy("id")
+        .agg(F.sort_array(found, asc=False).alias("found"))
+        .select("id", "found", F.posexplode(F.slice(F.array_distinct("found.other_id"), 1, k)).alias("at", "other_id"))
+    )
+    similarity = F.element_at("found.similarity", F.array_position("found.other_id", F.col("other_id")).cast("int"))
+    return ranked.select("id", (F.col("at") + 1).cast("int").alias("position"), "other_id", similarity.alias("similarity"))
