@@ -153,16 +153,34 @@ class _Region:
         return shared
 
     def compare(self, members: np.ndarray) -> None:
-        """Link every pair that is similar enough, unless links already connect it."""
+        """Link every pair that is similar enough, unless links already connect it.
+
+        A partner holds at least one of any shingles that are more than a document may miss. So each document
+        meets only those that share one of its rarest, and many unrelated ones may lie in a region.
+        """
         flat, starts = self.part(members)
+        sizes = self.sizes[members]
+        # The holders of a shingle stand together, in the order of the members; documents meet later ones only.
+        order = np.argsort(flat, kind="stable")
+        holders = np.repeat(members, sizes)[order]
+        later = np.empty(len(flat), np.int64)
+        later[order] = np.arange(1, len(flat) + 1)
+        ends = np.cumsum(np.bincount(flat))
         for k, pivot in enumerate(members[:-1]):
-            rest = members[k + 1 :]
-            open_ = self.group[rest] != self.group[pivot]
-            if not open_.any():
+            if (self.group[members[k + 1 :]] == self.group[pivot]).all():
+                continue
+            first = later[starts[k] : starts[k] + sizes[k]]
+            counts = ends[flat[starts[k] : starts[k] + sizes[k]]] - first
+            rarest = np.argsort(counts, kind="stable")[: sizes[k] * (100 - self.percent) // 100 + 1]
+            first, counts = first[rarest], counts[rarest]
+            places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            others = np.unique(holders[places])
+            others = others[self.group[others] != self.group[pivot]]
+            if not len(others):
                 continue
-            shared = self.common(pivot, flat[starts[k + 1] :], starts[k + 1 :] - starts[k + 1])
-            either = self.sizes[rest] + self.sizes[pivot] - shared
-            for other in rest[open_ & (100 * shared >= self.percent * either)]:
+            shared = self.common(pivot, *self.part(others))
+            either = self.sizes[others] + self.sizes[pivot] - shared
+            for other in others[100 * shared >= self.percent * either]:
                 if self.group[other] != self.group[pivot]:
                     self.links.append((pivot, other))
                     self.group[self.group == self.group[other]] = self.group[pivot]

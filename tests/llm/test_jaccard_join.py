@@ -76,3 +76,22 @@ def test_large_regions_are_split_by_pivots(monkeypatch):
         group = [low if g == high else g for g in group]
     assert group == groups_by_brute_force([set(s.tolist()) for s in sets], 90)
     assert len(compared) > 1 and max(compared) <= jaccard_join.SMALL_REGION
+
+
+def test_unrelated_documents_of_a_region_are_not_compared(monkeypatch):
+    """Documents that share common shingles only, with a near copy of every tenth."""
+    rng = np.random.default_rng(5)
+    sets = [np.r_[np.arange(30), 1000 * (k + 1) + np.arange(170)] for k in range(400)]
+    sets += [np.r_[s[:195], rng.integers(10**6, 10**9, 5)] for s in sets[::10]]
+    compared = []
+    common = jaccard_join._Region.common
+
+    def noted(region, pivot, flat, starts):
+        compared.append(len(starts))
+        return common(region, pivot, flat, starts)
+
+    monkeypatch.setattr(jaccard_join._Region, "common", noted)
+    region = jaccard_join._Region(sets, 90)
+    region.compare(np.arange(len(sets)))
+    assert sorted(region.links) == [(10 * k, 400 + k) for k in range(40)]
+    assert sum(compared) == 40
