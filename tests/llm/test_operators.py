@@ -176,6 +176,16 @@ def test_language_model_beats_word_counts(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_language_model_knows_which_words_meet(spark):
+    # All stems end alike, so only the stems themselves tell which colour follows.
+    rng = random.Random(4)
+    text = lambda odd: " ".join(f"{k}ing {('red', 'blue')[k % 2 ^ odd]}" for k in rng.choices(range(200), k=60))
+    rows = [(k, text(0)) for k in range(80)] + [(k, text(k % 2)) for k in range(80, 100)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), "doc_id < 80").collect()
+    score = {r["doc_id"]: r["score"] - r["base_score"] for r in scored}
+    assert min(score[k] for k in range(80, 100, 2)) > max(score[k] for k in range(81, 100, 2)) + 10
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert link_documents(none).count() == pack_documents(none).count() == 0
