@@ -88,36 +88,31 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None]
 
 
 def _samples(size: int, slices: int):
-    """Every document's set size and those of its shingles that lie in one slice of hash space."""
+    """Every document's set size and digest, and those of its shingles that lie in one slice of hash space."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, kept = [], []
+            sizes, digests, kept = [], [], []
             for _, text in _texts([batch]):
                 found = shingles(text.as_py(), size)
                 sizes.append(len(found))
+                digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 kept.append(found[found % np.uint64(slices) == 0].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(kept, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "sample"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(kept, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "digest", "sample"],
             )
 
     return run
 
 
 def _full_sets(size: int):
-    """Every document's shingle set and its digest; a task sends each distinct set once."""
+    """Every document's shingle set and its digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()
         for batch in batches:
-            digests, sets = [], []
-            for _, text in _texts([batch]):
-                found = shingles(text.as_py(), size).view(np.int64)
-                digest = xxhash.xxh3_128_digest(found.tobytes())
-                sets.append(None if digest in sent else found)
-                digests.append(digest)
-                sent.add(digest)
+            sets = [shingles(text.as_py(), size).view(np.int64) for _, text in _texts([batch])]
+            digests = [xxhash.xxh3_128_digest(found.tobytes()) for found in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.binary()), pa.array(sets, pa.list_(pa.int64()))],
                 ["id", "digest", "shingles"],
@@ -283,7 +278,7 @@ def link_documents(
     # The counted slice of hash space must exceed the share a document may miss.
     slices = max(1, 100 * 10 // (16 * max(1, 100 - percent)))
     counted = durable(
-        named.mapInArrow(_samples(size, slices), "id bigint, n_shingles bigint, sample array<bigint>")
+        named.mapInArrow(_samples(size, slices), "id bigint, n_shingles bigint, digest binary, sample array<bigint>")
     )
     sizes = counted.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("texts"))
     alone = (
@@ -297,16 +292,17 @@ def link_documents(
     # The texts of a repeated id may differ, so its shingles cannot be set against one size.
     partnered = f"texts > 1 or 100 * (n_shingles - coalesce(alone, 0)) >= {percent} * n_shingles"
     met = durable(sizes.join(alone, "id", "left").where("n_shingles > 0").where(partnered).select("id"))
-    sets = durable(
-        named.join(broadcast_if_small(met), "id", "left_semi").mapInArrow(
-            _full_sets(size), "id bigint, digest binary, shingles array<bigint>"
-        )
-    )
-    first = sets.groupBy("digest").agg(F.min("id").alias("first"), F.first("shingles", True).alias("shingles"))
-    distinct = durable(first.select(F.col("first").alias("id"), "digest", "shingles"))
-    copies = sets.select("id", "digest").join(
-        distinct.select(F.col("id").alias("b"), "digest"), "digest"
+    # Of documents with equal sets, only the first is read again, so each set is made and stored once.
+    texts = counted.join(broadcast_if_small(met), "id", "left_semi").select("id", "digest")
+    first = durable(texts.groupBy("digest").agg(F.min("id").alias("id")))
+    copies = texts.join(first.withColumnRenamed("id", "b"), "digest")
+    distinct = durable(
+        named.join(broadcast_if_small(first.select("id").distinct()), "id", "left_semi")
+        .mapInArrow(_full_sets(size), "id bigint, digest binary, shingles array<bigint>")
     )
+    if distinct.count() > first.count():
+        # Ids that are repeated have brought back equal rows, or texts that others stand for.
+        distinct = durable(distinct.join(first, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]))
 
     families = _families(distinct, percent)
     members = families.join(distinct.select("id", "shingles"), "id")

@@ -95,3 +95,20 @@ def test_unrelated_documents_of_a_region_are_not_compared(monkeypatch):
     region.compare(np.arange(len(sets)))
     assert sorted(region.links) == [(10 * k, 400 + k) for k in range(40)]
     assert sum(compared) == 40
+
+
+def test_equal_sets_are_stored_once(spark, monkeypatch):
+    stored = []
+    durable = jaccard_join.durable
+
+    def noted(df):
+        found = durable(df)
+        if "shingles" in df.columns:
+            stored.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "durable", noted)
+    rows = [(k, f"one text of {k % 3} that several documents repeat") for k in range(30)]
+    found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(k, k % 3) for k in range(30)}
+    assert stored == [3]
