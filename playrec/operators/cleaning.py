@@ -49,29 +49,33 @@ def tag_play_lines(lines: DataFrame) -> DataFrame:
     for lines that fail it, so the common case costs one regex and three substring scans.
     """
     v = F.col("value")
-    shaped = v.rlike(PLAY_LINE)
-    ints = [F.when(shaped, _field(v, i).try_cast("int")) for i in range(3)]
-    fields = F.split(strip_trailing(v, " "), " ", -1)
+    names = [f"_{c}" for c in PLAY_COLUMNS]
+    ints = F.struct(*[_field(v, i).try_cast("int").alias(name) for i, name in enumerate(names)])
+    parsed = F.struct(v.alias("line"), F.when(v.rlike(PLAY_LINE), ints).alias("_ints"))
+    # A one-element explode keeps all that follows above the parse: each line is parsed
+    # once, after any repartition that spreads the lines, instead of the parse being
+    # copied into the reason, every column and a filter pushed down to the scan.
+    read = lines.select(F.explode(F.array(parsed)).alias("_p")).select("_p.line", "_p._ints.*")
+
+    line = F.col("line")
+    fields = F.split(strip_trailing(line, " "), " ", -1)
     parts = [F.get(fields, i) for i in range(3)]
     all_int_text = is_int_text(parts[0]) & is_int_text(parts[1]) & is_int_text(parts[2])
+    user_id, item_id, rating = map(F.col, names)
     reason = (
-        F.when(shaped & ints[0].isNotNull() & ints[1].isNotNull() & ints[2].isNotNull(), F.lit(None))
-        .when(v == "", F.lit("empty"))
+        F.when(user_id.isNotNull() & item_id.isNotNull() & rating.isNotNull(), F.lit(None))
+        .when(line == "", F.lit("empty"))
         .when(F.size(fields) != 3, F.lit("field_count"))
         .when(~all_int_text, F.lit("not_integer"))
         .otherwise(F.lit("out_of_range"))
     ).cast("string")
-    parsed = F.struct(
-        ints[0].alias("user_id"),
-        ints[1].alias("item_id"),
-        ints[2].cast("double").alias("rating"),
-        v.alias("line"),
+    return read.select(
+        user_id.alias("user_id"),
+        item_id.alias("item_id"),
+        rating.cast("double").alias("rating"),
+        "line",
         reason.alias("reason"),
     )
-    # A one-element explode keeps filters on the parsed fields above the parse: each
-    # line is parsed once, after any repartition that spreads the lines, instead of the
-    # parse being copied into a filter pushed down to the scan.
-    return lines.select(F.explode(F.array(parsed)).alias("_p")).select("_p.*")
 
 
 def parse_plays(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playrec.functions.hashing import seeded_hash
-from playrec.session import ensure_rdd_checkpoint_dir
+from playrec.session import ensure_rdd_checkpoint_dir, task_count
 
 Scorer = Callable[[DataFrame], DataFrame]
 """Adds a ``score`` column to ``user_id, item_id, ...`` pairs; may drop pairs."""
@@ -90,13 +90,14 @@ def _draws(
     """``user_id, draw, item_index`` for draws ``0 .. budget-1`` of each user.
 
     Draw ranges are first cut into chunks and spread over the cluster by a repartition,
-    so a user with a huge budget is drawn by many tasks rather than one.
+    so a user with a huge budget is drawn by many tasks rather than one. Chunks are tiny beside their
+    draws, so the number of tasks is given.
     """
     chunks = users.select(
         "user_id",
         "budget",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("budget") - 1, F.lit(chunk).cast("bigint"))).alias("_start"),
-    ).repartition("user_id", "_start")
+    ).repartition(task_count(users.sparkSession), "user_id", "_start")
     draws = chunks.select(
         "user_id",
         F.explode(

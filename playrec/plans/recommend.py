@@ -126,7 +126,8 @@ def als_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_vs_popularity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-listener AUC of the implicit model beside the popularity baseline."""
     h = holdout(spark, data_dir, quarantine=False)
-    pairs = h.pairs()
+    # Both scorers read the pairs, so they are put together once.
+    pairs = inputs.stage(h.pairs(), spark, "labelled_pairs")
     pop = ev.auc_per_user(ev.popularity_scorer(h.train)(pairs)).select(
         "user_id", F.col("auc").alias("popularity_auc")
     )
