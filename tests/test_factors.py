@@ -136,3 +136,19 @@ def test_planted_tastes_are_learned(spark, planted):
     pop = ev.evaluate(pairs, ev.popularity_scorer(train)).first()
     assert als["auc"] > 0.85
     assert als["auc"] > rank1["auc"] and als["auc"] > pop["auc"]
+
+
+def test_searches_of_chosen_users_are_shared_among_tasks(spark):
+    plays = spark.range(2000).select(
+        (F.col("id") % 200).cast("int").alias("user_id"), (F.col("id") % 37).cast("int").alias("item_id"), F.lit(1.0).alias("rating")
+    )
+    model = factors.train_factors(spark, plays, rank=2, iterations=1, blocks=4)
+    # Many chosen users are not broadcast.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = factors.top_k(model, 3, plays.where("user_id < 100").select("user_id"))
+        assert found.count() == 300
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
